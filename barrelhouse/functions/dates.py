@@ -17,7 +17,7 @@ def parse_us_date(c: str | Column, name: str | None = None, strict: bool = True)
     becomes null. The result does not depend on the session's ANSI setting.
     """
     col = as_col(c)
-    parsed = F.try_to_date(col, F.lit(US_DATE_FORMAT))
+    parsed = F.try_to_date(col, US_DATE_FORMAT)
     if not strict:
         return parsed
     message = F.concat(F.lit(f"unparseable date in {label(c, name)}: "), col)
