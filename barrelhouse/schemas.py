@@ -6,11 +6,30 @@ loaders check widths explicitly and fail instead of truncating.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "date": T.DateType(), "int": T.IntegerType(),
+    "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[name]
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable struct from ``"name type, ..."`` (usable before any session exists)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec.strip()):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _type(type_name), True))
+    return T.StructType(fields)
 
 
 # Raw tables as delivered (column order matters for loads by position).
