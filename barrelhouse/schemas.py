@@ -145,3 +145,10 @@ DIMENSION_KEYS = {
     "temperature_dim": ["date", "city"],
     "county_census_dim": ["county"],
 }
+
+# Invoice lines as delivered, with the delivery file and arrival time.
+RAW_INVOICES = T.StructType(
+    RAW_SALES_TEXT.fields
+    + [T.StructField("file_name", T.StringType(), True),
+       T.StructField("received_at", T.TimestampNTZType(), True)]
+)

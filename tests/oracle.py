@@ -59,6 +59,10 @@ def assert_rows_match(spark_rows, duck_rows_, rel_tol=1e-9, ordered=False):
 
 
 def assert_matches_sql(df, name: str, folder: str, rel_tol=1e-9, ordered=False):
-    cols, expected = duck_rows(reference_sql(name), folder)
+    assert_matches_sql_text(df, reference_sql(name), folder, rel_tol, ordered)
+
+
+def assert_matches_sql_text(df, sql: str, folder: str, rel_tol=1e-9, ordered=False):
+    cols, expected = duck_rows(sql, folder)
     assert df.columns == list(cols), f"columns differ: {df.columns} vs {cols}"
     assert_rows_match(df.collect(), expected, rel_tol=rel_tol, ordered=ordered)
