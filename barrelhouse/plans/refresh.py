@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barrelhouse import schemas
 from barrelhouse.operators import quality
 from barrelhouse.operators.joins import join_small
+from barrelhouse.operators.relational import conform_to_schema
 from barrelhouse.plans import deliveries, staging, star
 from barrelhouse.plans.consumption import orphan_sales_counties
 from barrelhouse.sources import Warehouse, read_raw
@@ -85,6 +86,32 @@ def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
     return table_counts(warehouse, names)
 
 
+def create_tables(warehouse: Warehouse) -> DataFrame:
+    """Create any of the ten tables that does not exist yet, empty and typed.
+
+    Returns the catalog state: each table's column count and row count.
+    """
+    for name, schema in schemas.WAREHOUSE_TABLES.items():
+        warehouse.create(name, schema)
+    frames = {n: warehouse.read(n) for n in schemas.WAREHOUSE_TABLES}
+    counts = quality.count_tables(frames)
+    widths = warehouse.spark.createDataFrame(
+        [(n, len(df.columns)) for n, df in frames.items()], "table_name string, columns int")
+    return counts.join(widths, "table_name").select("table_name", "columns", "row_count")
+
+
+NARROW_COLUMNS = {"store_dim": schemas.STORE_DIM_WIDTHS, "temperature_dim": schemas.TEMPERATURE_DIM_WIDTHS}
+
+
+def insert_select(warehouse: Warehouse, rows: DataFrame, table: str) -> str:
+    """Append ``rows`` to ``table`` after coercing them to its declared columns and types.
+
+    Text longer than a declared width fails instead of being cut.
+    """
+    schema = schemas.WAREHOUSE_TABLES[table]
+    return warehouse.append(conform_to_schema(rows, schema, NARROW_COLUMNS.get(table)), table)
+
+
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Make all ten tables current and empty."""
     warehouse.reset(schemas.WAREHOUSE_TABLES)
@@ -97,17 +124,19 @@ def append_load(warehouse: Warehouse, sources: dict[str, DataFrame]) -> None:
     largest stored ``sales_id``.
     """
     for table in STAGING_ORDER:
-        warehouse.append(_staged(table, sources[table]), table)
+        insert_select(warehouse, _staged(table, sources[table]), table)
     sales = warehouse.read("staging_liquor_sales")
-    warehouse.append(star.build_store_dim(sales), "store_dim")
-    warehouse.append(star.build_item_dim(sales), "item_dim")
-    warehouse.append(star.build_time_dim(sales), "time_dim")
-    warehouse.append(star.build_temperature_dim(warehouse.read("staging_temperature")), "temperature_dim")
-    warehouse.append(star.build_county_census_dim(warehouse.read("staging_census"),
-                                                  warehouse.read("staging_crime")), "county_census_dim")
+    insert_select(warehouse, star.build_store_dim(sales), "store_dim")
+    insert_select(warehouse, star.build_item_dim(sales), "item_dim")
+    insert_select(warehouse, star.build_time_dim(sales), "time_dim")
+    insert_select(warehouse, star.build_temperature_dim(warehouse.read("staging_temperature")),
+                  "temperature_dim")
+    insert_select(warehouse, star.build_county_census_dim(warehouse.read("staging_census"),
+                                                          warehouse.read("staging_crime")),
+                  "county_census_dim")
     last = warehouse.read("sales_fact").agg(F.max("sales_id")).first()[0]
     first_id = 0 if last is None else last + 1
-    warehouse.append(star.build_sales_fact(sales, first_id), "sales_fact")
+    insert_select(warehouse, star.build_sales_fact(sales, first_id), "sales_fact")
 
 
 def write_partitioned_sales_fact(warehouse: Warehouse, fact: DataFrame,
@@ -223,6 +252,14 @@ def run_audit_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.audit_foreign_keys(wh.read("sales_fact"), refs)
 
 
+def run_join_census_crime(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Iowa census rows paired with their crime rows by shortened county name."""
+    pairs = star.join_census_crime(staging.stage_census(read_raw(spark, raw_dir, "county_census")),
+                                   staging.stage_crime(read_raw(spark, raw_dir, "county_crime")))
+    return pairs.select("county_key", "county_id", "county", "crime_county_name",
+                        "total_pop", "crime_rate_per_100000")
+
+
 def run_orphan_sales_counties(spark: SparkSession, raw_dir: str) -> DataFrame:
     county_dim = star.build_county_census_dim(
         staging.stage_census(read_raw(spark, raw_dir, "county_census")),

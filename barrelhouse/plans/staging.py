@@ -21,6 +21,15 @@ from barrelhouse.session import new_work_dir
 
 _INT_FROM_BIGINT = ("store_num", "county_num", "vendor_num", "item_num")
 
+# Census and crime files as delivered: whole numbers as bigint/int, measures as double.
+RAW_CENSUS_TEXT = schemas.schema_from_pairs(
+    [(f.name, "bigint" if f.name == "county_id" else
+      ("double" if f.dataType.typeName() == "decimal" else f.dataType.simpleString()))
+     for f in schemas.STAGING_CENSUS.fields])
+RAW_CRIME_TEXT = schemas.schema_from_pairs(
+    [(f.name, "double" if f.dataType.typeName() == "decimal" else f.dataType.simpleString())
+     for f in schemas.STAGING_CRIME.fields])
+
 
 def type_sales_lines(lines: DataFrame) -> DataFrame:
     """Type the 24 invoice-line columns into the ``staging_liquor_sales`` schema.
@@ -101,6 +110,24 @@ def load_liquor_sales_csv(warehouse: Warehouse, path: str) -> str:
     return warehouse.write(type_sales_lines(lines), "staging_liquor_sales")
 
 
+def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read census CSV files by position into the raw census column types."""
+    return read_csv_by_position(spark, path, RAW_CENSUS_TEXT, multi_line=False)
+
+
+def read_crime_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read crime CSV files by position into the raw crime column types."""
+    return read_csv_by_position(spark, path, RAW_CRIME_TEXT, multi_line=False)
+
+
+def load_census_csv(warehouse: Warehouse, path: str) -> str:
+    return load_census(warehouse, read_census_csv(warehouse.spark, path))
+
+
+def load_crime_csv(warehouse: Warehouse, path: str) -> str:
+    return load_crime(warehouse, read_crime_csv(warehouse.spark, path))
+
+
 def load_census(warehouse: Warehouse, census: DataFrame) -> str:
     return warehouse.write(stage_census(census), "staging_census")
 

@@ -105,20 +105,31 @@ def build_temperature_dim(staged_temperature: DataFrame, country: str = "US",
     ).distinct()
 
 
-def build_county_census_dim(staged_census: DataFrame, staged_crime: DataFrame,
-                            state: str = "Iowa", state_code: str = "IA") -> DataFrame:
-    """One state's census measures joined with the county crime rate.
+def join_census_crime(staged_census: DataFrame, staged_crime: DataFrame,
+                      state: str = "Iowa", state_code: str = "IA") -> DataFrame:
+    """Pairs of one state's census and crime rows whose shortened county names match.
 
     Census names drop their last 7 characters (`` County``) and crime names their last 11
-    (`` County, IA``); the shortened names must match exactly. A county missing on either
-    side is left out.
+    (`` County, IA``); the match is exact. Both sides are county-sized, so the crime side
+    is broadcast after a size check.
     """
     census = (staged_census.where(F.col("state") == state)
-              .select(strip_suffix("county", 7).alias("county"), *CENSUS_MEASURES))
+              .withColumn("_key", strip_suffix("county", 7)))
     crime = (staged_crime.where(F.col("county_name").endswith(state_code))
-             .select(strip_suffix("county_name", 11).alias("county"), "crime_rate_per_100000"))
-    return join_small(census, crime, "county").select(
-        "county", *CENSUS_MEASURES, "crime_rate_per_100000").distinct()
+             .select(strip_suffix("county_name", 11).alias("_key"),
+                     F.col("county_name").alias("crime_county_name"), "crime_rate_per_100000"))
+    return join_small(census, crime, "_key").withColumnRenamed("_key", "county_key")
+
+
+def build_county_census_dim(staged_census: DataFrame, staged_crime: DataFrame,
+                            state: str = "Iowa", state_code: str = "IA") -> DataFrame:
+    """One state's census measures joined with the county crime rate.
+
+    ``county`` is the shortened census name; a county missing on either side is left out.
+    """
+    pairs = join_census_crime(staged_census, staged_crime, state, state_code)
+    return pairs.select(F.col("county_key").alias("county"), *CENSUS_MEASURES,
+                        "crime_rate_per_100000").distinct()
 
 
 def write_star(warehouse: Warehouse, country: str = "US", state: str = "Iowa",

@@ -23,6 +23,11 @@ def _type(name: str) -> T.DataType:
     return T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[name]
 
 
+def schema_from_pairs(pairs: list[tuple[str, str]]) -> T.StructType:
+    """A nullable struct from (name, type name) pairs."""
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in pairs])
+
+
 def _schema(spec: str) -> T.StructType:
     """A nullable struct from ``"name type, ..."`` (usable before any session exists)."""
     fields = []

@@ -15,6 +15,7 @@ RUNNERS = {
     "audit_primary_keys": refresh.run_audit_primary_keys,
     "audit_foreign_keys": refresh.run_audit_foreign_keys,
     "orphan_sales_counties": refresh.run_orphan_sales_counties,
+    "join_census_crime": refresh.run_join_census_crime,
 }
 
 
@@ -74,3 +75,18 @@ def test_partitioned_fact_prunes_months(spark, sf0001, tmp_root):
     pruned = wh.read("sales_fact_by_month").where("year = 2016 AND month = 3")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
+
+
+def test_create_tables_then_insert_conforms(spark, tmp_root):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    state = {r.table_name: (r.columns, r.row_count) for r in refresh.create_tables(wh).collect()}
+    assert state["sales_fact"] == (10, 0) and state["staging_census"] == (37, 0)
+    rows = spark.createDataFrame([(7, "S", "A", "C", "50309", "Polk")],
+                                 "store_id bigint, store_name string, address string, city string, "
+                                 "zip_code string, county string")
+    refresh.insert_select(wh, rows, "store_dim")
+    assert wh.read("store_dim").schema == refresh.schemas.STORE_DIM
+    too_wide = rows.withColumn("zip_code", F.lit("50309-1234"))
+    with pytest.raises(Exception, match="zip_code"):
+        refresh.insert_select(wh, too_wide, "store_dim")
+    assert wh.count("store_dim") == 1
