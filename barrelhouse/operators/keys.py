@@ -22,7 +22,9 @@ def add_sequential_id(df: DataFrame, order_by: list[Column], id_col: str = "id",
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many slices as input splits (or the shuffle setting, if larger): slices grow with the data.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              df.rdd.getNumPartitions())
     tagged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_row_tag", F.monotonically_increasing_id())

@@ -226,13 +226,18 @@ def run_write_partitioned_sales_fact(spark: SparkSession, raw_dir: str) -> DataF
     return write_partitioned_sales_fact(wh, wh.read("sales_fact"))
 
 
+def write_latest_versions(warehouse: Warehouse, invoices: DataFrame) -> None:
+    """Store one row per store and per item (latest version) as warehouse tables."""
+    warehouse.write(deliveries.latest_store_version(invoices), "store_latest")
+    warehouse.write(deliveries.latest_item_version(invoices), "item_latest")
+
+
 def run_star_join(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh the star, store the latest store and item versions, and widen every fact."""
     wh = built_warehouse(spark, raw_dir)
-    invoices = read_raw(spark, raw_dir, "liquor_invoices")
-    stores = deliveries.latest_store_version(invoices)
-    items = deliveries.latest_item_version(invoices)
-    return star_join(wh.read("sales_fact"), stores, items, wh.read("time_dim"),
-                     wh.read("temperature_dim"), wh.read("county_census_dim"))
+    write_latest_versions(wh, read_raw(spark, raw_dir, "liquor_invoices"))
+    return star_join(wh.read("sales_fact"), wh.read("store_latest"), wh.read("item_latest"),
+                     wh.read("time_dim"), wh.read("temperature_dim"), wh.read("county_census_dim"))
 
 
 def run_audit_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

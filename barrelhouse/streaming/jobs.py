@@ -93,9 +93,11 @@ def first_delivered_lines(lines: DataFrame) -> DataFrame:
         frames = list(batches)
         if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True)
         state.update((True,))
-        yield rows.sort_values("received_at", kind="stable").head(1)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
+        yield rows
 
     return lines.groupBy("invoice_num").applyInPandasWithState(
         first_delivery, outputStructType=schemas.RAW_INVOICES, stateStructType="seen boolean",
