@@ -60,22 +60,26 @@ def build_star_schema(warehouse: Warehouse) -> DataFrame:
     return table_counts(warehouse, STAR_ORDER)
 
 
-def gate(warehouse: Warehouse, names: list[str]) -> None:
-    """Fail naming the first empty or missing table."""
+def gate(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
+    """Fail naming the first empty or missing table; returns the counted rows per table."""
     for name in names:
         if not warehouse.exists(name):
             raise ValueError(f"quality check failed: table {name} is missing")
-    quality.check_tables_not_empty({n: warehouse.read(n) for n in names}, raise_on_empty=True)
+    report = quality.check_tables_not_empty({n: warehouse.read(n) for n in names}, raise_on_empty=True)
+    return {r["table_name"]: r["row_count"] for r in report.collect()}
 
 
 def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
-    """Stage, check staging, rebuild the star, check the star; report all ten tables."""
+    """Stage, check staging, rebuild the star, check the star; report all ten tables.
+
+    The report reuses the gates' counts (ten numbers), so no table is scanned again.
+    """
     stage_sources(warehouse, sources)
-    gate(warehouse, STAGING_ORDER)
+    counts = gate(warehouse, STAGING_ORDER)
     build_star_schema(warehouse)
-    gate(warehouse, STAR_ORDER)
-    names = STAGING_ORDER + STAR_ORDER
-    return quality.check_tables_not_empty({n: warehouse.read(n) for n in names})
+    counts.update(gate(warehouse, STAR_ORDER))
+    rows = [(n, counts[n], counts[n] > 0) for n in STAGING_ORDER + STAR_ORDER]
+    return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
 
 
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:

@@ -9,8 +9,9 @@ previous rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barrelhouse import schemas
 from barrelhouse.functions import parse_us_date, to_int_strict
@@ -19,8 +20,6 @@ from barrelhouse.sources.csv import read_csv_by_position
 from barrelhouse.sources.json import read_json_lines
 from barrelhouse.session import new_work_dir
 
-_INT_FROM_BIGINT = ("store_num", "county_num", "vendor_num", "item_num")
-
 # Census and crime files as delivered: whole numbers as bigint/int, measures as double.
 RAW_CENSUS_TEXT = schemas.schema_from_pairs(
     [(f.name, "bigint" if f.name == "county_id" else
@@ -39,13 +38,10 @@ def type_sales_lines(lines: DataFrame) -> DataFrame:
     """
     out = []
     for field in schemas.STAGING_LIQUOR_SALES.fields:
-        name = field.name
-        if name == "date":
-            out.append(parse_us_date(F.col(name), "date").alias(name))
-        elif name in _INT_FROM_BIGINT:
-            out.append(to_int_strict(F.col(name), name).alias(name))
+        if field.name == "date":
+            out.append(parse_us_date(F.col("date"), "date").alias("date"))
         else:
-            out.append(F.col(name).cast(field.dataType).alias(name))
+            out.append(_narrow(lines, field.name, field.dataType))
     return lines.select(*out)
 
 
@@ -54,29 +50,28 @@ def stage_liquor_sales(invoices: DataFrame) -> DataFrame:
     return type_sales_lines(invoices.select(*schemas.RAW_SALES_TEXT.fieldNames()))
 
 
+def _narrow(df: DataFrame, name: str, target) -> Column:
+    """Cast to the staging type; whole numbers wider than int get an overflow check."""
+    col = F.col(name)
+    source = df.schema[name].dataType
+    if isinstance(target, T.IntegerType) and not isinstance(source, (T.IntegerType, T.ShortType, T.ByteType)):
+        return to_int_strict(col, name).alias(name)
+    return col.cast(target).alias(name)
+
+
 def stage_census(census: DataFrame) -> DataFrame:
     """County census rows for all states, counts as int and percentages as decimal(4,1)."""
-    out = []
-    for field in schemas.STAGING_CENSUS.fields:
-        col = F.col(field.name)
-        if field.dataType.typeName() == "integer":
-            out.append(to_int_strict(col, field.name).alias(field.name))
-        else:
-            out.append(col.cast(field.dataType).alias(field.name))
-    return census.select(*out)
+    return census.select(*[_narrow(census, f.name, f.dataType) for f in schemas.STAGING_CENSUS.fields])
 
 
 def stage_crime(crime: DataFrame) -> DataFrame:
     """County crime rows; the rate rounds half away from zero to one decimal."""
     out = []
     for field in schemas.STAGING_CRIME.fields:
-        col = F.col(field.name)
         if field.name == "crime_rate_per_100000":
-            out.append(F.round(col, 1).cast(field.dataType).alias(field.name))
-        elif field.dataType.typeName() == "integer":
-            out.append(to_int_strict(col, field.name).alias(field.name))
+            out.append(F.round(F.col(field.name), 1).cast(field.dataType).alias(field.name))
         else:
-            out.append(col.cast(field.dataType).alias(field.name))
+            out.append(_narrow(crime, field.name, field.dataType))
     return crime.select(*out)
 
 
