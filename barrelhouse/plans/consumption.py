@@ -123,6 +123,23 @@ def enrich_sales_with_census(invoices: DataFrame, census: DataFrame,
     return joined.drop("_census_county")
 
 
+def category_mix_by_income_band(invoices: DataFrame, census: DataFrame, state: str = "Iowa",
+                                band_width: int = 5000) -> DataFrame:
+    """Each category's share of litres within bands of county income per head.
+
+    Lines are summed per county name and category first; only those totals meet the
+    census counties (exact name match). ``band`` is the lower edge of the income band.
+    """
+    totals = (invoices.where(F.col("county_name").isNotNull())
+              .groupBy("county_name", "category_name").agg(litres()))
+    counties = census_counties(state=state, census=census).where(F.col("income_per_cap").isNotNull())
+    joined = join_small(totals, counties, totals["county_name"] == counties["county"])
+    band = (F.floor(F.col("income_per_cap") / band_width) * band_width).cast("int").alias("income_band")
+    mix = joined.groupBy(band, "category_name").agg(F.sum("volume_liters").alias("volume_liters"))
+    band_total = F.sum("volume_liters").over(Window.partitionBy("income_band"))
+    return mix.withColumn("share", safe_ratio("volume_liters", band_total))
+
+
 def county_per_capita_by_year(invoices: DataFrame, census: DataFrame,
                               state: str = "Iowa") -> DataFrame:
     """Litres and litres per resident per matched county and sale year."""
@@ -270,6 +287,10 @@ def run_enrich_sales_with_census(spark: SparkSession, raw_dir: str) -> DataFrame
     return enrich_sales_with_census(_invoices(spark, raw_dir), _census(spark, raw_dir))
 
 
+def run_category_mix_by_income_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return category_mix_by_income_band(_invoices(spark, raw_dir), _census(spark, raw_dir))
+
+
 def run_county_per_capita_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return county_per_capita_by_year(_invoices(spark, raw_dir), _census(spark, raw_dir))
 

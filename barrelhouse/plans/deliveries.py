@@ -147,32 +147,42 @@ def store_coordinates(invoices: DataFrame) -> DataFrame:
         lon.cast("decimal(9,6)").alias("long")).distinct()
 
 
-def name_spans(invoices: DataFrame) -> DataFrame:
-    """First and last sale date of each (store, name)."""
+def name_spans(invoices: DataFrame, key: str = "store_num", name: str = "store_name") -> DataFrame:
+    """First and last sale date of each (key, name)."""
     d = sale_date()
-    return invoices.groupBy("store_num", "store_name").agg(
+    return invoices.groupBy(key, name).agg(
         F.min(d).alias("first_sale_date"), F.max(d).alias("last_sale_date"))
 
 
-def number_name_history(spans: DataFrame) -> DataFrame:
+def number_name_history(spans: DataFrame, key: str = "store_num", name: str = "store_name") -> DataFrame:
     """Version numbers by first use, and the current name (latest last use, then version)."""
-    by_first = Window.partitionBy("store_num").orderBy("first_sale_date", "store_name")
-    by_last = Window.partitionBy("store_num").orderBy(F.desc("last_sale_date"), F.desc("version"))
+    by_first = Window.partitionBy(key).orderBy("first_sale_date", name)
+    by_last = Window.partitionBy(key).orderBy(F.desc("last_sale_date"), F.desc("version"))
     versioned = spans.withColumn("version", F.row_number().over(by_first).cast("int"))
     return versioned.withColumn("is_current", F.row_number().over(by_last) == 1).select(
-        "store_num", "store_name", "version", "first_sale_date", "last_sale_date", "is_current")
+        key, name, "version", "first_sale_date", "last_sale_date", "is_current")
 
 
-def merge_store_name_history(history: DataFrame | None, invoices: DataFrame) -> DataFrame:
-    """Fold newly delivered lines into a store-name history and renumber it."""
-    spans = name_spans(invoices)
+def merge_store_name_history(history: DataFrame | None, invoices: DataFrame,
+                             key: str = "store_num", name: str = "store_name") -> DataFrame:
+    """Fold newly delivered lines into a name history and renumber it."""
+    spans = name_spans(invoices, key, name)
     if history is not None:
-        spans = (history.select("store_num", "store_name", "first_sale_date", "last_sale_date")
+        spans = (history.select(key, name, "first_sale_date", "last_sale_date")
                  .unionByName(spans)
-                 .groupBy("store_num", "store_name")
+                 .groupBy(key, name)
                  .agg(F.min("first_sale_date").alias("first_sale_date"),
                       F.max("last_sale_date").alias("last_sale_date")))
-    return number_name_history(spans)
+    return number_name_history(spans, key, name)
+
+
+def vendor_name_history(invoices: DataFrame) -> DataFrame:
+    """Each vendor number's names with first and last sale dates, version and current flag.
+
+    Lines without a vendor number are left out.
+    """
+    named = invoices.where(F.col("vendor_num").isNotNull())
+    return merge_store_name_history(None, named, "vendor_num", "vendor_name")
 
 
 def latest_store_version(invoices: DataFrame) -> DataFrame:
@@ -258,3 +268,7 @@ def run_latest_store_version(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_latest_item_version(spark: SparkSession, raw_dir: str) -> DataFrame:
     return latest_item_version(_invoices(spark, raw_dir))
+
+
+def run_vendor_name_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return vendor_name_history(_invoices(spark, raw_dir))

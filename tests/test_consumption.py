@@ -23,6 +23,7 @@ RUNNERS = {
     "rolling_30_day_volume_by_county": consumption.run_rolling_30_day_volume_by_county,
     "year_over_year_growth_by_category": consumption.run_year_over_year_growth_by_category,
     "repriced_items": consumption.run_repriced_items,
+    "category_mix_by_income_band": consumption.run_category_mix_by_income_band,
 }
 ORDERED = {"volume_by_month", "per_capita_vs_income", "top_counties_per_capita"}
 

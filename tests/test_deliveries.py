@@ -15,6 +15,7 @@ RUNNERS = {
     "store_name_history": deliveries.run_store_name_history,
     "latest_store_version": deliveries.run_latest_store_version,
     "latest_item_version": deliveries.run_latest_item_version,
+    "vendor_name_history": deliveries.run_vendor_name_history,
 }
 
 
