@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barrelhouse import schemas
 from barrelhouse.functions import (
     is_valid_money,
     parse_money,
