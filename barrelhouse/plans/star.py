@@ -1,9 +1,9 @@
 """Star-schema builders: one sales fact and five dimensions from the staging tables.
 
 Dimensions are the distinct attribute combinations seen in staging, exactly as loaded:
-a renamed store or repriced item gives several rows for one key (see
-``plans.versions`` for one row per key). Each builder is a pure DataFrame function;
-``write_*`` helpers store the result in a :class:`Warehouse`.
+a renamed store or repriced item gives several rows for one key (``plans.deliveries``
+keeps one row per key). Each builder is a pure DataFrame function; ``write_star`` stores
+the results in a :class:`Warehouse`.
 """
 
 from __future__ import annotations
