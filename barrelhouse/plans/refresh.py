@@ -47,39 +47,49 @@ def table_counts(warehouse: Warehouse, names: list[str]) -> DataFrame:
     return quality.count_tables({n: warehouse.read(n) for n in names})
 
 
+def counts_frame(spark: SparkSession, counts: dict[str, int], names: list[str],
+                 with_passed: bool = False) -> DataFrame:
+    """A small report frame from counts already known (one row per table)."""
+    if with_passed:
+        rows = [(n, counts[n], counts[n] > 0) for n in names]
+        return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
+
+
+def write_staging(warehouse: Warehouse, sources: dict[str, DataFrame]) -> dict[str, int]:
+    """Write the four staging tables; returns the rows written to each."""
+    return {t: warehouse.write_counted(_staged(t, sources[t]), t) for t in STAGING_ORDER}
+
+
 def stage_sources(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
     """Write the four staging tables; returns their row counts."""
-    for table in STAGING_ORDER:
-        warehouse.write(_staged(table, sources[table]), table)
-    return table_counts(warehouse, STAGING_ORDER)
+    return counts_frame(warehouse.spark, write_staging(warehouse, sources), STAGING_ORDER)
 
 
 def build_star_schema(warehouse: Warehouse) -> DataFrame:
     """Write the five dimensions, then the fact; returns their row counts."""
-    star.write_star(warehouse)
-    return table_counts(warehouse, STAR_ORDER)
+    return counts_frame(warehouse.spark, star.write_star(warehouse), STAR_ORDER)
 
 
-def gate(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
-    """Fail naming the first empty or missing table; returns the counted rows per table."""
+def gate(counts: dict[str, int], names: list[str]) -> None:
+    """Fail naming the first table, in order, that is missing or has no rows."""
     for name in names:
-        if not warehouse.exists(name):
-            raise ValueError(f"quality check failed: table {name} is missing")
-    report = quality.check_tables_not_empty({n: warehouse.read(n) for n in names}, raise_on_empty=True)
-    return {r["table_name"]: r["row_count"] for r in report.collect()}
+        log.info("table %s has %s rows", name, counts.get(name))
+        if not counts.get(name):
+            raise ValueError(f"quality check failed: table {name} is empty or missing")
 
 
 def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
     """Stage, check staging, rebuild the star, check the star; report all ten tables.
 
-    The report reuses the gates' counts (ten numbers), so no table is scanned again.
+    Row counts are observed while each table is written, so the gates and the report
+    scan nothing again; no star table is written unless all four staging tables have rows.
     """
-    stage_sources(warehouse, sources)
-    counts = gate(warehouse, STAGING_ORDER)
-    build_star_schema(warehouse)
-    counts.update(gate(warehouse, STAR_ORDER))
-    rows = [(n, counts[n], counts[n] > 0) for n in STAGING_ORDER + STAR_ORDER]
-    return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+    counts = write_staging(warehouse, sources)
+    gate(counts, STAGING_ORDER)
+    counts.update(star.write_star(warehouse))
+    gate(counts, STAR_ORDER)
+    return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
 
 
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:

@@ -133,22 +133,25 @@ def build_county_census_dim(staged_census: DataFrame, staged_crime: DataFrame,
 
 
 def write_star(warehouse: Warehouse, country: str = "US", state: str = "Iowa",
-               state_code: str = "IA") -> dict[str, str]:
-    """Fill the five dimensions and then the fact from the warehouse's staging tables."""
+               state_code: str = "IA") -> dict[str, int]:
+    """Fill the five dimensions, then the fact, from the warehouse's staging tables.
+
+    Returns the number of rows written to each table, counted during the writes.
+    """
     sales = warehouse.read("staging_liquor_sales")
     written = {
-        "store_dim": warehouse.write(build_store_dim(sales), "store_dim"),
-        "item_dim": warehouse.write(build_item_dim(sales), "item_dim"),
-        "time_dim": warehouse.write(build_time_dim(sales), "time_dim"),
-        "temperature_dim": warehouse.write(
+        "store_dim": warehouse.write_counted(build_store_dim(sales), "store_dim"),
+        "item_dim": warehouse.write_counted(build_item_dim(sales), "item_dim"),
+        "time_dim": warehouse.write_counted(build_time_dim(sales), "time_dim"),
+        "temperature_dim": warehouse.write_counted(
             build_temperature_dim(warehouse.read("staging_temperature"), country, state),
             "temperature_dim"),
-        "county_census_dim": warehouse.write(
+        "county_census_dim": warehouse.write_counted(
             build_county_census_dim(warehouse.read("staging_census"),
                                     warehouse.read("staging_crime"), state, state_code),
             "county_census_dim"),
     }
-    written["sales_fact"] = warehouse.write(build_sales_fact(sales), "sales_fact")
+    written["sales_fact"] = warehouse.write_counted(build_sales_fact(sales), "sales_fact")
     return written
 
 

@@ -14,7 +14,8 @@ import itertools
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barrelhouse import fs
@@ -67,6 +68,15 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def write_counted(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+        """Replace the table with ``df`` and return the number of rows written.
+
+        The count is observed while the rows are written, so no second pass reads them.
+        """
+        rows = Observation(f"rows_{name}")
+        self.write(df.observe(rows, F.count(F.lit(1)).alias("rows")), name, partition_by)
+        return int(rows.get["rows"])
+
     def append(self, df: DataFrame, name: str) -> str:
         """Add ``df``'s rows to the table, creating it if needed."""
         path = self.current_path(name)
