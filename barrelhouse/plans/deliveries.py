@@ -209,6 +209,27 @@ def latest_item_version(invoices: DataFrame) -> DataFrame:
         "state_bottle_cost", "state_bottle_retail", "last_sale_date")
 
 
+def store_churn_by_year(invoices: DataFrame) -> DataFrame:
+    """Stores active, opened and closed per county and sale year.
+
+    A store belongs to the county of its latest version. It is active in every year from
+    its first to its last sale, opens in its first year, and closes in its last year unless
+    that is the last year of the data (it may still be selling).
+    """
+    d = sale_date()
+    spans = invoices.groupBy("store_num").agg(F.year(F.min(d)).alias("first_year"),
+                                              F.year(F.max(d)).alias("last_year"))
+    counties = latest_store_version(invoices).select(F.col("store_id").cast("bigint").alias("store_num"), "county")
+    last_year = invoices.agg(F.max(F.year(d))).first()[0]
+    stores = spans.join(counties, "store_num", "left")
+    years = stores.select("county", "first_year", "last_year",
+                          F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    return years.groupBy("county", "year").agg(
+        F.count(F.lit(1)).alias("active_stores"),
+        F.count_if(F.col("year") == F.col("first_year")).alias("opened_stores"),
+        F.count_if((F.col("year") == F.col("last_year")) & (F.col("year") < F.lit(last_year))).alias("closed_stores"))
+
+
 def _invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_raw(spark, raw_dir, "liquor_invoices")
 
@@ -271,3 +292,7 @@ def run_latest_item_version(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_vendor_name_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return vendor_name_history(_invoices(spark, raw_dir))
+
+
+def run_store_churn_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return store_churn_by_year(_invoices(spark, raw_dir))

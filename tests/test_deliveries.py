@@ -16,6 +16,7 @@ RUNNERS = {
     "latest_store_version": deliveries.run_latest_store_version,
     "latest_item_version": deliveries.run_latest_item_version,
     "vendor_name_history": deliveries.run_vendor_name_history,
+    "store_churn_by_year": deliveries.run_store_churn_by_year,
 }
 
 
