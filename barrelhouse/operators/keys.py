@@ -16,8 +16,8 @@ def add_sequential_id(df: DataFrame, order_by: list[Column], id_col: str = "id",
 
     Rows are range-partitioned and sorted on the ordering, so each task numbers one
     contiguous slice; only one count per slice is combined into offsets. No step sends
-    all rows through one task, and a hot value of the first ordering column is split by
-    the columns after it. The numbered slices are checkpointed to the shared folder so
+    all rows through one task: a hot value of the first ordering column is split by the
+    columns after it, and a hot group of equal rows by a random tie-breaker. The numbered slices are checkpointed to the shared folder so
     that the counts and the numbering see the same rows even if a task is retried.
     """
     spark = df.sparkSession
@@ -25,8 +25,13 @@ def add_sequential_id(df: DataFrame, order_by: list[Column], id_col: str = "id",
     # As many slices as input splits (or the shuffle setting, if larger): slices grow with the data.
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                               df.rdd.getNumPartitions())
-    tagged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
+    # A random tie-breaker lets a large group of equal rows span several slices; equal rows
+    # may take their numbers in any order, so it changes no result.
+    ranked = order_by + [F.col("_tie")]
+    tagged = (df.withColumn("_tie", F.rand(17))
+              .repartitionByRange(n, *ranked)
+              .sortWithinPartitions(*ranked)
+              .drop("_tie")
               .withColumn("_row_tag", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     slice_col = F.shiftright("_row_tag", _POSITION_BITS)

@@ -106,3 +106,16 @@ def test_temperature_dim_only_evaluates_kept_rows(spark):
     bad = spark.createDataFrame([("NA", "US", "Iowa", "A", 2, 30, 2017, Decimal("1.0"))], schemas.STAGING_TEMPERATURE)
     with pytest.raises(Exception, match="impossible date"):
         star.build_temperature_dim(bad).collect()
+
+
+def test_sequential_ids_split_a_hot_group_of_equal_rows(spark):
+    from barrelhouse.operators.keys import add_sequential_id
+    rows = [(1, "hot")] * 3000 + [(i, f"k{i}") for i in range(2, 3002)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    numbered = add_sequential_id(df, [F.col("a"), F.col("b")], num_partitions=6)
+    slices = numbered.where(F.col("b") == "hot").select(F.spark_partition_id()).distinct().count()
+    ids = sorted(r.id for r in numbered.collect())
+    assert ids == list(range(6000))
+    hot_ids = sorted(r.id for r in numbered.where(F.col("b") == "hot").collect())
+    assert hot_ids == list(range(3000))
+    assert slices > 1
