@@ -103,14 +103,22 @@ def first_delivered_lines(lines: DataFrame) -> DataFrame:
     # Defined here so that it is shipped to the Python workers by value.
     def first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
         if state.exists:
+            for _ in batches:
+                pass
             return
-        state.update((True,))
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
-        yield rows
+        # Fold the key's rows chunk by chunk, keeping only the earliest: memory stays
+        # constant however many copies of a line arrive.
+        best = None
+        for chunk in batches:
+            if len(chunk) == 0:
+                continue
+            first = chunk.iloc[[int(chunk["received_at"].to_numpy().argmin())]]
+            if best is None or first["received_at"].iloc[0] < best["received_at"].iloc[0]:
+                best = first
+        if best is not None:
+            state.update((True,))
+            yield best
 
     firsts = packed.groupBy("invoice_num").applyInPandasWithState(
         first_delivery, outputStructType="invoice_num string, received_at timestamp_ntz, _row string",
