@@ -21,6 +21,7 @@ from barrelhouse.functions import (
     weekday_one_based,
 )
 from barrelhouse.operators.joins import join_small
+from barrelhouse.operators.relational import top_k
 from barrelhouse.sources import read_raw
 
 RANKED_DIMENSIONS = ("county_name", "city", "category_name", "vendor_name")
@@ -56,10 +57,8 @@ def top_volume_by_dimension(invoices: DataFrame, dimensions=RANKED_DIMENSIONS,
     long = invoices.select("volume_sold_ltr", *[F.col(d).cast("string") for d in dims]).unpivot(
         ["volume_sold_ltr"], dims, "dimension", "value")
     totals = long.groupBy("dimension", "value").agg(litres())
-    order = Window.partitionBy("dimension").orderBy(F.desc("volume_liters"),
-                                                    F.asc_nulls_first("value"))
-    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("dimension", F.col("rank").cast("int"), "value", "volume_liters")
+    ranked = top_k(totals, k, [F.desc("volume_liters"), F.asc_nulls_first("value")], ["dimension"])
+    return ranked.select("dimension", "rank", "value", "volume_liters")
 
 
 def add_calendar_columns(invoices: DataFrame) -> DataFrame:
@@ -175,9 +174,8 @@ def top_items_per_county(invoices: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` items with the most litres in each named county, ties to the smaller item."""
     totals = (invoices.where(F.col("county_name").isNotNull())
               .groupBy("county_name", "item_num").agg(litres()))
-    order = Window.partitionBy("county_name").orderBy(F.desc("volume_liters"), F.asc("item_num"))
-    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("county_name", F.col("rank").cast("int"), "item_num", "volume_liters")
+    ranked = top_k(totals, k, [F.desc("volume_liters"), F.asc("item_num")], ["county_name"])
+    return ranked.select("county_name", "rank", "item_num", "volume_liters")
 
 
 def store_rank_within_county(invoices: DataFrame) -> DataFrame:
