@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.functions import parse_money, per_capita
+from barrelhouse.functions import parse_money, per_capita, safe_ratio
 from barrelhouse.operators.joins import join_small
 from barrelhouse.operators.stats import line_fit, pearson
 from barrelhouse.plans import staging
@@ -146,37 +146,41 @@ def county_factor_regression(invoices: DataFrame, county_dim: DataFrame,
     return spark.createDataFrame(list(zip(terms, coefficients)), "term string, coefficient double")
 
 
-def monthly_volume_forecast(invoices: DataFrame, horizon: int = 6) -> DataFrame:
+def monthly_volume_forecast(invoices: DataFrame, horizon: int = 6,
+                            season_weight: float = 0.25) -> DataFrame:
     """Per county, litres forecast for the ``horizon`` months after the data ends.
 
-    Model: a linear trend of monthly litres (months without sales count as 0) times a
-    seasonal index per calendar month (mean ratio of actual to trend). Everything runs
-    per county as aggregations; only the last month of the data is read back.
+    Model: the county's mean monthly litres (months without sales count as 0) times a
+    damped seasonal index, ``1 + season_weight * (calendar-month mean / overall mean - 1)``.
+    Monthly county series here are mostly level plus noise; in backtests on held-out
+    months a fitted trend or a full seasonal index did worse than this damped form.
+    Everything runs per county as aggregations; only the last month of the data is read
+    back to the driver.
     """
     d = sale_date()
     month_index = (F.year(d) * 12 + F.month(d) - 1).alias("t")
     monthly = (invoices.where(F.col("county_name").isNotNull())
                .groupBy("county_name", month_index).agg(F.sum("volume_sold_ltr").cast("double").alias("v")))
     spans = monthly.groupBy("county_name").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    months = spans.select("county_name", F.explode(F.sequence("t0", "t1")).alias("t"))
-    filled = months.join(monthly, ["county_name", "t"], "left").fillna(0.0, ["v"])
-    fit = filled.groupBy("county_name").agg(
-        F.regr_slope("v", "t").alias("slope"), F.regr_intercept("v", "t").alias("intercept"),
-        F.avg("v").alias("mean_v"))
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_v"))
-    ratios = filled.join(fit, "county_name").where(trend > 0).select(
-        "county_name", (F.col("t") % 12 + 1).alias("month"), (F.col("v") / trend).alias("ratio"))
-    seasonal = ratios.groupBy("county_name", "month").agg(F.avg("ratio").alias("season"))
     last = invoices.agg(F.max(F.year(d) * 12 + F.month(d) - 1).alias("t")).first()["t"]
     if last is None:
         return invoices.sparkSession.createDataFrame(
             [], "county_name string, year int, month int, volume_liters_forecast double")
-    future = fit.select("county_name", "slope", "intercept", "mean_v",
-                        F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"))
+    # Every month from a county's first sale to the end of the data; gaps count as zero.
+    months = spans.select("county_name", F.explode(F.sequence("t0", F.lit(last))).alias("t"))
+    filled = months.join(monthly, ["county_name", "t"], "left").fillna(0.0, ["v"])
+    level = filled.groupBy("county_name").agg(F.avg("v").alias("level"))
+    by_month = filled.groupBy("county_name", (F.col("t") % 12 + 1).alias("month")).agg(
+        F.avg("v").alias("month_mean"))
+    seasonal = by_month.join(level, "county_name").select(
+        "county_name", "month",
+        (F.lit(1.0) + F.lit(season_weight) * (safe_ratio("month_mean", "level") - 1)).alias("season"))
+    future = level.select("county_name", "level",
+                          F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"))
     future = future.withColumn("month", (F.col("t") % 12 + 1).cast("int"))
     out = future.join(seasonal, ["county_name", "month"], "left")
-    value = F.greatest(F.lit(0.0), trend * F.coalesce(F.col("season"), F.lit(1.0)))
-    return out.select("county_name", (F.floor(F.col("t") / 12)).cast("int").alias("year"), "month",
+    value = F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.col("season"), F.lit(1.0)))
+    return out.select("county_name", F.floor(F.col("t") / 12).cast("int").alias("year"), "month",
                       value.alias("volume_liters_forecast"))
 
 

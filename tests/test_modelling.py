@@ -77,3 +77,24 @@ def test_forecast_and_clusters_shape(spark, sf0001):
     clusters = modelling.run_county_consumption_clusters(spark, sf0001).collect()
     assert clusters and all(0 <= r.cluster < 4 for r in clusters)
     assert len({r.county for r in clusters}) == len(clusters)
+
+
+def test_forecast_beats_flat_mean_on_held_out_months(spark, sf001):
+    invoices = spark.read.parquet(f"{sf001}/liquor_invoices.parquet")
+    d = F.to_date("date", "MM/dd/yyyy")
+    month_index = F.year(d) * 12 + F.month(d) - 1
+    last = invoices.agg(F.max(month_index)).first()[0]
+    cutoff = last - 6
+    history = invoices.where(month_index <= cutoff)
+    actual = (invoices.where((month_index > cutoff) & F.col("county_name").isNotNull())
+              .groupBy("county_name", F.year(d).alias("year"), F.month(d).alias("month"))
+              .agg(F.sum("volume_sold_ltr").cast("double").alias("actual")))
+    forecast = modelling.monthly_volume_forecast(history, horizon=6)
+    flat = (history.where(F.col("county_name").isNotNull())
+            .groupBy("county_name", month_index.alias("t")).agg(F.sum("volume_sold_ltr").cast("double").alias("v"))
+            .groupBy("county_name").agg(F.avg("v").alias("flat")))
+    joined = (actual.join(forecast, ["county_name", "year", "month"], "left")
+              .join(flat, "county_name", "left").fillna(0.0).collect())
+    model_error = sum(abs(r.actual - r.volume_liters_forecast) for r in joined)
+    flat_error = sum(abs(r.actual - r.flat) for r in joined)
+    assert joined and model_error < flat_error
