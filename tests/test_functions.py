@@ -82,3 +82,21 @@ def test_county_match_is_exact_and_ties_go_to_smaller_key(spark):
     assert [(r.county, r.volume_liters) for r in rows] == [("Polk", Decimal("1.00"))]
     enriched = consumption.enrich_sales_with_census(lines, census).collect()
     assert sorted(r.county_id for r in enriched) == [1, 2]
+
+
+def test_money_text_round_trips(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.integers(min_value=0, max_value=99_999_999))
+    def collect(cents):
+        values.append(cents)
+
+    collect()
+    texts = [(f"${c // 100}.{c % 100:02d}",) for c in values]
+    rows = spark.createDataFrame(texts, "s string").select("s", bf.parse_money("s").alias("v")).collect()
+    for r in rows:
+        assert f"${r.v}" == r.s

@@ -98,3 +98,15 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, sf001):
     model_error = sum(abs(r.actual - r.volume_liters_forecast) for r in joined)
     flat_error = sum(abs(r.actual - r.flat) for r in joined)
     assert joined and model_error < flat_error
+
+
+def test_clusters_are_repeatable_and_tighter_than_one_group(spark, sf001):
+    first = {r.county: r.cluster for r in modelling.run_county_consumption_clusters(spark, sf001).collect()}
+    second = {r.county: r.cluster for r in modelling.run_county_consumption_clusters(spark, sf001).collect()}
+    assert first == second
+    rows = modelling.run_county_consumption_clusters(spark, sf001).toPandas()
+    features = ["volume_per_capita", "poverty", "income_per_cap", "unemployment", "crime_rate_per_100000"]
+    z = (rows[features] - rows[features].mean()) / rows[features].std(ddof=0)
+    total = float((z ** 2).sum().sum())
+    within = float(sum(((g - g.mean()) ** 2).sum().sum() for _, g in z.groupby(rows["cluster"])))
+    assert rows["cluster"].nunique() > 1 and within < total
