@@ -13,7 +13,7 @@ PLANS = Path(__file__).resolve().parent.parent / "barrelhouse" / "plans"
 RAW = ("liquor_invoices", "temperature_readings", "county_census", "county_crime")
 
 
-def reference_sql(name: str) -> str:
+def twin_sql(name: str) -> str:
     return (PLANS / f"{name}.sql").read_text()
 
 
@@ -59,7 +59,7 @@ def assert_rows_match(spark_rows, duck_rows_, rel_tol=1e-9, ordered=False):
 
 
 def assert_matches_sql(df, name: str, folder: str, rel_tol=1e-9, ordered=False):
-    assert_matches_sql_text(df, reference_sql(name), folder, rel_tol, ordered)
+    assert_matches_sql_text(df, twin_sql(name), folder, rel_tol, ordered)
 
 
 def assert_matches_sql_text(df, sql: str, folder: str, rel_tol=1e-9, ordered=False):
