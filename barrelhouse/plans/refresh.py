@@ -57,8 +57,8 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], names: list[str],
 
 
 def write_staging(warehouse: Warehouse, sources: dict[str, DataFrame]) -> dict[str, int]:
-    """Write the four staging tables; returns the rows written to each."""
-    return {t: warehouse.write_counted(_staged(t, sources[t]), t) for t in STAGING_ORDER}
+    """Write the four staging tables concurrently; returns the rows written to each."""
+    return warehouse.write_many({t: _staged(t, sources[t]) for t in STAGING_ORDER})
 
 
 def stage_sources(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:

@@ -134,23 +134,21 @@ def build_county_census_dim(staged_census: DataFrame, staged_crime: DataFrame,
 
 def write_star(warehouse: Warehouse, country: str = "US", state: str = "Iowa",
                state_code: str = "IA") -> dict[str, int]:
-    """Fill the five dimensions, then the fact, from the warehouse's staging tables.
+    """Fill the five dimensions (concurrently), then the fact, from the staging tables.
 
     Returns the number of rows written to each table, counted during the writes.
     """
     sales = warehouse.read("staging_liquor_sales")
-    written = {
-        "store_dim": warehouse.write_counted(build_store_dim(sales), "store_dim"),
-        "item_dim": warehouse.write_counted(build_item_dim(sales), "item_dim"),
-        "time_dim": warehouse.write_counted(build_time_dim(sales), "time_dim"),
-        "temperature_dim": warehouse.write_counted(
-            build_temperature_dim(warehouse.read("staging_temperature"), country, state),
-            "temperature_dim"),
-        "county_census_dim": warehouse.write_counted(
-            build_county_census_dim(warehouse.read("staging_census"),
-                                    warehouse.read("staging_crime"), state, state_code),
-            "county_census_dim"),
+    frames = {
+        "store_dim": build_store_dim(sales),
+        "item_dim": build_item_dim(sales),
+        "time_dim": build_time_dim(sales),
+        "temperature_dim": build_temperature_dim(warehouse.read("staging_temperature"), country, state),
+        "county_census_dim": build_county_census_dim(warehouse.read("staging_census"),
+                                                     warehouse.read("staging_crime"), state, state_code),
     }
+    # The dimensions are independent of each other, so they are written concurrently.
+    written = warehouse.write_many(frames)
     written["sales_fact"] = warehouse.write_counted(build_sales_fact(sales), "sales_fact")
     return written
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,18 @@ class Warehouse:
         self.write(df.observe(rows, F.count(F.lit(1)).alias("rows")), name, partition_by)
         return int(rows.get["rows"])
 
+    def write_many(self, frames: dict[str, DataFrame], parallelism: int = 4) -> dict[str, int]:
+        """Replace several independent tables at once; returns rows written per table.
+
+        Each table is its own Spark job, submitted from its own thread, so small tables do
+        not wait for each other and the cluster's slots stay busy. If any write fails, the
+        error is raised after the others finish, and every table that failed keeps its
+        previous version.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+            futures = {name: pool.submit(self.write_counted, df, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
     def append(self, df: DataFrame, name: str) -> str:
         """Add ``df``'s rows to the table, creating it if needed."""
         path = self.current_path(name)
