@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelhouse import schemas
@@ -14,10 +16,16 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def profile_datasets(tables: dict[str, DataFrame], show: bool = True) -> DataFrame:
-    """Row count, repeated rows and empty rows per dataset; logs rows, schema and stats."""
+    """Row count, repeated rows and empty rows per dataset; logs rows, schema and stats.
+
+    The per-dataset displays are independent jobs and run concurrently.
+    """
     if show:
-        for name, df in tables.items():
-            quality.show_profile(name, df, quality.describe_columns({name: df}))
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            shown = [pool.submit(quality.show_profile, name, df, quality.describe_columns({name: df}))
+                     for name, df in tables.items()]
+        for done in shown:
+            done.result()
     return quality.profile_counts(tables)
 
 
