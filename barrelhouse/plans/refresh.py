@@ -9,6 +9,7 @@ where staging and star tables accumulate rows across runs.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,13 @@ def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> D
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
     """Row counts of the ten tables; logs up to ``show`` rows of each. Asserts nothing."""
     names = [n for n in STAGING_ORDER + STAR_ORDER if warehouse.exists(n)]
-    for name in names:
+
+    def sample(name: str) -> None:
         log.info("table %s sample: %s", name, [r.asDict() for r in warehouse.read(name).take(show)])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(sample, n) for n in names]:
+            done.result()
     return table_counts(warehouse, names)
 
 
@@ -117,13 +123,17 @@ def create_tables(warehouse: Warehouse) -> DataFrame:
 NARROW_COLUMNS = {"store_dim": schemas.STORE_DIM_WIDTHS, "temperature_dim": schemas.TEMPERATURE_DIM_WIDTHS}
 
 
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` coerced to ``table``'s declared columns and types; over-wide text fails."""
+    return conform_to_schema(rows, schemas.WAREHOUSE_TABLES[table], NARROW_COLUMNS.get(table))
+
+
 def insert_select(warehouse: Warehouse, rows: DataFrame, table: str) -> str:
     """Append ``rows`` to ``table`` after coercing them to its declared columns and types.
 
     Text longer than a declared width fails instead of being cut.
     """
-    schema = schemas.WAREHOUSE_TABLES[table]
-    return warehouse.append(conform_to_schema(rows, schema, NARROW_COLUMNS.get(table)), table)
+    return warehouse.append(conformed(rows, table), table)
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
@@ -137,17 +147,17 @@ def append_load(warehouse: Warehouse, sources: dict[str, DataFrame]) -> None:
     Dimensions do not look at rows already stored, and new facts continue the key after the
     largest stored ``sales_id``.
     """
-    for table in STAGING_ORDER:
-        insert_select(warehouse, _staged(table, sources[table]), table)
+    warehouse.append_many({t: conformed(_staged(t, sources[t]), t) for t in STAGING_ORDER})
     sales = warehouse.read("staging_liquor_sales")
-    insert_select(warehouse, star.build_store_dim(sales), "store_dim")
-    insert_select(warehouse, star.build_item_dim(sales), "item_dim")
-    insert_select(warehouse, star.build_time_dim(sales), "time_dim")
-    insert_select(warehouse, star.build_temperature_dim(warehouse.read("staging_temperature")),
-                  "temperature_dim")
-    insert_select(warehouse, star.build_county_census_dim(warehouse.read("staging_census"),
+    dimensions = {
+        "store_dim": star.build_store_dim(sales),
+        "item_dim": star.build_item_dim(sales),
+        "time_dim": star.build_time_dim(sales),
+        "temperature_dim": star.build_temperature_dim(warehouse.read("staging_temperature")),
+        "county_census_dim": star.build_county_census_dim(warehouse.read("staging_census"),
                                                           warehouse.read("staging_crime")),
-                  "county_census_dim")
+    }
+    warehouse.append_many({t: conformed(df, t) for t, df in dimensions.items()})
     last = warehouse.read("sales_fact").agg(F.max("sales_id")).first()[0]
     first_id = 0 if last is None else last + 1
     insert_select(warehouse, star.build_sales_fact(sales, first_id), "sales_fact")
@@ -242,8 +252,8 @@ def run_write_partitioned_sales_fact(spark: SparkSession, raw_dir: str) -> DataF
 
 def write_latest_versions(warehouse: Warehouse, invoices: DataFrame) -> None:
     """Store one row per store and per item (latest version) as warehouse tables."""
-    warehouse.write(deliveries.latest_store_version(invoices), "store_latest")
-    warehouse.write(deliveries.latest_item_version(invoices), "item_latest")
+    warehouse.write_many({"store_latest": deliveries.latest_store_version(invoices),
+                          "item_latest": deliveries.latest_item_version(invoices)})
 
 
 def run_star_join(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -90,6 +90,13 @@ class Warehouse:
             futures = {name: pool.submit(self.write_counted, df, name) for name, df in frames.items()}
         return {name: future.result() for name, future in futures.items()}
 
+    def append_many(self, frames: dict[str, DataFrame], parallelism: int = 4) -> None:
+        """Append to several independent tables at once (one Spark job per table)."""
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+            futures = [pool.submit(self.append, df, name) for name, df in frames.items()]
+        for future in futures:
+            future.result()
+
     def append(self, df: DataFrame, name: str) -> str:
         """Add ``df``'s rows to the table, creating it if needed."""
         path = self.current_path(name)
