@@ -80,45 +80,61 @@ def weekday_volume(invoices: DataFrame) -> DataFrame:
         lines(), litres())
 
 
-def census_counties(census: DataFrame, state: str = "Iowa", word: str = " County") -> DataFrame:
-    """One state's census counties keyed by name without the word `` County``."""
+def _county_key(c: str, normalize: bool) -> Column:
+    col = F.col(c)
+    return F.upper(F.trim(col)) if normalize else col
+
+
+def census_counties(census: DataFrame, state: str = "Iowa", word: str = " County",
+                    normalize: bool = False) -> DataFrame:
+    """One state's census counties keyed by name without the word `` County``.
+
+    With ``normalize`` the key is trimmed and upper-cased, so invoice spellings that differ
+    only in case or surrounding spaces still match; invoice names are normalised the same way.
+    """
+    name = remove_word("county", word)
+    key = F.upper(F.trim(name)) if normalize else name
     return census.where(F.col("state") == state).select(
-        remove_word("county", word).alias("county"), "county_id", "total_pop", "income_per_cap")
+        key.alias("county"), "county_id", "total_pop", "income_per_cap")
 
 
-def per_capita_by_county(invoices: DataFrame, census: DataFrame, state: str = "Iowa") -> DataFrame:
-    """Litres and litres per resident of every county matched exactly to the census.
+def per_capita_by_county(invoices: DataFrame, census: DataFrame, state: str = "Iowa",
+                         normalize: bool = False) -> DataFrame:
+    """Litres and litres per resident of every county matched to the census.
 
+    Names match exactly by default; ``normalize`` compares them trimmed and upper-cased.
     Lines are summed per county name first; only those totals meet the census table.
     Unmatched names (other spellings, null) drop out.
     """
     totals = (invoices.where(F.col("county_name").isNotNull())
-              .groupBy("county_name").agg(litres()))
-    counties = census_counties(census, state)
+              .groupBy(_county_key("county_name", normalize).alias("county_name")).agg(litres()))
+    counties = census_counties(census, state, normalize=normalize)
     joined = join_small(totals, counties, totals["county_name"] == counties["county"])
     return joined.select(
         "county", "total_pop", "income_per_cap", "volume_liters",
         per_capita("volume_liters", "total_pop").alias("volume_per_capita"))
 
 
-def per_capita_vs_income(invoices: DataFrame, census: DataFrame, state: str = "Iowa") -> DataFrame:
+def per_capita_vs_income(invoices: DataFrame, census: DataFrame, state: str = "Iowa",
+                         normalize: bool = False) -> DataFrame:
     """Every matched county, most litres per resident first (nulls last), ties by name."""
-    return per_capita_by_county(invoices, census, state).orderBy(
+    return per_capita_by_county(invoices, census, state, normalize).orderBy(
         F.desc_nulls_last("volume_per_capita"), F.asc("county"))
 
 
 def top_counties_per_capita(invoices: DataFrame, census: DataFrame, state: str = "Iowa",
-                            k: int = 10) -> DataFrame:
+                            k: int = 10, normalize: bool = False) -> DataFrame:
     """The ``k`` counties buying the most litres per resident over the whole period."""
-    return per_capita_vs_income(invoices, census, state).limit(k)
+    return per_capita_vs_income(invoices, census, state, normalize).limit(k)
 
 
-def enrich_sales_with_census(invoices: DataFrame, census: DataFrame,
-                             state: str = "Iowa") -> DataFrame:
+def enrich_sales_with_census(invoices: DataFrame, census: DataFrame, state: str = "Iowa",
+                             normalize: bool = False) -> DataFrame:
     """Each line whose county matches a census county, plus its id, population and income."""
-    counties = census_counties(census, state).select(
+    counties = census_counties(census, state, normalize=normalize).select(
         F.col("county").alias("_census_county"), "county_id", "total_pop", "income_per_cap")
-    joined = join_small(invoices, counties, invoices["county_name"] == counties["_census_county"])
+    key = _county_key("county_name", normalize)
+    joined = join_small(invoices, counties, key == counties["_census_county"])
     return joined.drop("_census_county")
 
 

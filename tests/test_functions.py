@@ -100,3 +100,17 @@ def test_money_text_round_trips(spark):
     rows = spark.createDataFrame(texts, "s string").select("s", bf.parse_money("s").alias("v")).collect()
     for r in rows:
         assert f"${r.v}" == r.s
+
+
+def test_normalized_county_match(spark):
+    census = spark.createDataFrame(
+        [("Iowa", "Polk County", 1, 100, 20000)],
+        "state string, county string, county_id bigint, total_pop int, income_per_cap int")
+    lines = spark.createDataFrame(
+        [("POLK", Decimal("5.00")), (" polk ", Decimal("1.00")), ("Polk", Decimal("2.00")), (None, Decimal("9.00"))],
+        "county_name string, volume_sold_ltr decimal(12,2)")
+    exact = consumption.per_capita_by_county(lines, census).collect()
+    loose = consumption.per_capita_by_county(lines, census, normalize=True).collect()
+    assert [(r.county, r.volume_liters) for r in exact] == [("Polk", Decimal("2.00"))]
+    assert [(r.county, r.volume_liters) for r in loose] == [("POLK", Decimal("8.00"))]
+    assert len(consumption.enrich_sales_with_census(lines, census, normalize=True).collect()) == 3
