@@ -45,6 +45,20 @@ def consumption_by_temperature(invoices: DataFrame, temperature_dim: DataFrame,
     return joined.groupBy("category_name", band.alias("band")).agg(litres())
 
 
+def weekday_temperature_volume(invoices: DataFrame, temperature_dim: DataFrame,
+                               band_width: int = 10) -> DataFrame:
+    """Litres and lines per weekday (Sunday = 1) and temperature band in weather-station cities.
+
+    Separates the weekly shopping rhythm from the weather: each cell compares days of the
+    same weekday at different temperatures.
+    """
+    joined = _lines_with_temperature(invoices, temperature_dim)
+    band = (F.floor(F.col("temperature") / band_width) * band_width).cast("int")
+    return joined.groupBy(F.dayofweek("date").alias("dayofweek"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("lines"), litres(),
+        F.count_distinct("date", "city").alias("city_days"))
+
+
 def temperature_volume_correlation(invoices: DataFrame, temperature_dim: DataFrame) -> DataFrame:
     """Per weather-station city: days with both sales and a reading, and their correlation."""
     joined = _lines_with_temperature(invoices, temperature_dim)
@@ -107,6 +121,11 @@ def run_consumption_by_temperature(spark: SparkSession, raw_dir: str) -> DataFra
                                       _temperature_dim(spark, raw_dir))
 
 
+def run_weekday_temperature_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return weekday_temperature_volume(read_raw(spark, raw_dir, "liquor_invoices"),
+                                      _temperature_dim(spark, raw_dir))
+
+
 def run_temperature_volume_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return temperature_volume_correlation(read_raw(spark, raw_dir, "liquor_invoices"),
                                           _temperature_dim(spark, raw_dir))

@@ -8,6 +8,7 @@ RUNNERS = {
     "temperature_volume_correlation": weather.run_temperature_volume_correlation,
     "category_temperature_sensitivity": weather.run_category_temperature_sensitivity,
     "temperature_gap_report": weather.run_temperature_gap_report,
+    "weekday_temperature_volume": weather.run_weekday_temperature_volume,
 }
 
 
