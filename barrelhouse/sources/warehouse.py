@@ -48,8 +48,14 @@ class Warehouse:
         return [v for v in found if fs.exists(self.spark, f"{path}/{_PREFIX}{v}/_SUCCESS")]
 
     def current_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return f"{self.table_path(name)}/{_PREFIX}{versions[-1]}" if versions else None
+        """Folder of the newest complete version; checks newest first, so it stays cheap
+        however many versions accumulate."""
+        path = self.table_path(name)
+        found = [d for d in fs.list_dirs(self.spark, path) if d.startswith(_PREFIX)]
+        for folder in sorted(found, reverse=True):
+            if fs.exists(self.spark, f"{path}/{folder}/_SUCCESS"):
+                return f"{path}/{folder}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
