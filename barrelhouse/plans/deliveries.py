@@ -209,6 +209,27 @@ def latest_item_version(invoices: DataFrame) -> DataFrame:
         "state_bottle_cost", "state_bottle_retail", "last_sale_date")
 
 
+def item_price_history(invoices: DataFrame) -> DataFrame:
+    """Each item's price versions (state bottle cost and retail) with first and last sale.
+
+    ``version`` numbers an item's prices by first sale date, then cost and retail;
+    ``is_current`` marks the price seen last (ties to the higher version).
+    """
+    d = sale_date()
+    spans = invoices.select(
+        "item_num", parse_money("state_bottle_cost").alias("state_bottle_cost"),
+        parse_money("state_bottle_retail").alias("state_bottle_retail"), d.alias("_d")
+    ).groupBy("item_num", "state_bottle_cost", "state_bottle_retail").agg(
+        F.min("_d").alias("first_sale_date"), F.max("_d").alias("last_sale_date"))
+    by_first = Window.partitionBy("item_num").orderBy("first_sale_date", "state_bottle_cost",
+                                                      "state_bottle_retail")
+    by_last = Window.partitionBy("item_num").orderBy(F.desc("last_sale_date"), F.desc("version"))
+    versioned = spans.withColumn("version", F.row_number().over(by_first).cast("int"))
+    return versioned.withColumn("is_current", F.row_number().over(by_last) == 1).select(
+        "item_num", "state_bottle_cost", "state_bottle_retail", "version",
+        "first_sale_date", "last_sale_date", "is_current")
+
+
 def store_churn_by_year(invoices: DataFrame) -> DataFrame:
     """Stores active, opened and closed per county and sale year.
 
@@ -296,3 +317,7 @@ def run_vendor_name_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_store_churn_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store_churn_by_year(_invoices(spark, raw_dir))
+
+
+def run_item_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return item_price_history(_invoices(spark, raw_dir))

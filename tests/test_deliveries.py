@@ -17,6 +17,7 @@ RUNNERS = {
     "latest_item_version": deliveries.run_latest_item_version,
     "vendor_name_history": deliveries.run_vendor_name_history,
     "store_churn_by_year": deliveries.run_store_churn_by_year,
+    "item_price_history": deliveries.run_item_price_history,
 }
 
 
