@@ -93,6 +93,29 @@ def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> D
     return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
 
 
+def daily_refresh(warehouse: Warehouse, landing: str, reference: dict[str, DataFrame],
+                  checkpoint: str) -> DataFrame:
+    """The daily run: stage newly delivered invoice files once, then rebuild and gate the star.
+
+    Invoice CSV files in ``landing`` are staged incrementally (each file exactly once,
+    tracked in ``checkpoint``) into an append-only folder beside the warehouse; the day's
+    ``staging_liquor_sales`` version is that folder's rows. Census, crime and temperature
+    come from ``reference`` (keyed by staging table) and are staged in full. Gates and the
+    ten-table report are as in :func:`gated_full_refresh`.
+    """
+    from barrelhouse.streaming.jobs import incremental_sales_load
+
+    staged_lines = f"{warehouse.root}/_incremental/staging_liquor_sales"
+    incremental_sales_load(warehouse.spark, landing, staged_lines, checkpoint)
+    frames = {t: _staged(t, reference[t]) for t in STAGING_ORDER if t != "staging_liquor_sales"}
+    frames["staging_liquor_sales"] = warehouse.spark.read.parquet(staged_lines)
+    counts = warehouse.write_many(frames)
+    gate(counts, STAGING_ORDER)
+    counts.update(star.write_star(warehouse))
+    gate(counts, STAR_ORDER)
+    return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
+
+
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
     """Row counts of the ten tables; logs up to ``show`` rows of each. Asserts nothing."""
     names = [n for n in STAGING_ORDER + STAR_ORDER if warehouse.exists(n)]

@@ -117,3 +117,19 @@ def test_watermark_drops_rows_later_than_the_allowance(spark, tmp_root):
     rows = {r.window_start.date(): (r.lines, r.revenue) for r in result.collect()}
     assert rows[dt.date(2017, 3, 1)] == (1, Decimal("10.00"))
     assert rows[dt.date(2017, 3, 9)] == (2, Decimal("20.00"))
+
+
+def test_daily_refresh_stages_new_files_once(spark, tmp_root, sf0001):
+    from barrelhouse.plans import refresh
+    from barrelhouse.sources import Warehouse
+
+    landing, ck = f"{tmp_root}/in", f"{tmp_root}/ck"
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    sources = refresh.read_sources(spark, sf0001)
+    _deliver(spark, landing, "d1", BATCH1, 1_000, fmt="csv")
+    first = {r.table_name: r.row_count for r in refresh.daily_refresh(wh, landing, sources, ck).collect()}
+    assert first["staging_liquor_sales"] == 3 and first["sales_fact"] == 3
+    _deliver(spark, landing, "d2", BATCH2, 2_000, fmt="csv")
+    second = {r.table_name: r.row_count for r in refresh.daily_refresh(wh, landing, sources, ck).collect()}
+    assert second["staging_liquor_sales"] == 5 and second["sales_fact"] == 5
+    assert sorted(r.sales_id for r in wh.read("sales_fact").collect()) == list(range(5))
