@@ -38,21 +38,30 @@ def all_missing(df: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [_missing(df, c) for c in df.columns])
 
 
-def _row_counts(df: DataFrame) -> DataFrame:
-    """(rows, distinct_rows, empty_rows) of one table in one grouped pass."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def _row_counts(df: DataFrame, copy_keys: list[str] | None = None) -> DataFrame:
+    """(rows, distinct_rows, empty_rows) of one table in one grouped pass.
+
+    Rows are grouped on all columns, or on ``copy_keys`` when equal values of those columns
+    are known to mean exact copies; then only the keys and two counts are shuffled.
+    """
+    keys = copy_keys or df.columns
     empty = all_missing(df)
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.count_if(empty).alias("_e"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(empty, F.col("_n"))), F.lit(0)).cast("bigint").alias("empty_rows"))
+        F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("empty_rows"))
 
 
-def count_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def count_duplicate_rows(tables: dict[str, DataFrame],
+                         copy_keys: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows minus distinct rows of each table (null equals null, text byte for byte)."""
+    copy_keys = copy_keys or {}
     return _union([
-        _row_counts(df).select(F.lit(name).alias("table_name"),
-                               (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
+        _row_counts(df, copy_keys.get(name)).select(
+            F.lit(name).alias("table_name"),
+            (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
         for name, df in tables.items()])
 
 
@@ -64,12 +73,14 @@ def count_empty_rows(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()])
 
 
-def profile_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def profile_counts(tables: dict[str, DataFrame],
+                   copy_keys: dict[str, list[str]] | None = None) -> DataFrame:
     """Per dataset: row count, repeated rows and all-missing rows, one pass each."""
+    copy_keys = copy_keys or {}
     return _union([
-        _row_counts(df).select(F.lit(name).alias("dataset"), F.col("rows").alias("row_count"),
-                               (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-                               "empty_rows")
+        _row_counts(df, copy_keys.get(name)).select(
+            F.lit(name).alias("dataset"), F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"), "empty_rows")
         for name, df in tables.items()])
 
 

@@ -86,19 +86,26 @@ def corrected_invoice_lines(invoices: DataFrame) -> DataFrame:
     return per_line.where(F.col("versions") > 1)
 
 
-def daily_delivery_summary(invoices: DataFrame) -> DataFrame:
-    """Per delivered file: rows, distinct lines, repeated rows, arrival and sale windows."""
-    distinct_rows = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_n"))
+def daily_delivery_summary(invoices: DataFrame, lines_are_copies: bool = True) -> DataFrame:
+    """Per delivered file: rows, distinct lines, repeated rows, arrival and sale windows.
+
+    With ``lines_are_copies`` (rows equal in file and invoice number are exact copies),
+    distinct rows of a file are its distinct lines, so no pass over whole rows is needed;
+    otherwise repeats are counted over all columns.
+    """
     d = sale_date()
-    summary = distinct_rows.groupBy("file_name").agg(
+    keys = ["file_name", "invoice_num"] if lines_are_copies else invoices.columns
+    distinct_rows = invoices.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"), F.min(d).alias("_min_d"), F.max(d).alias("_max_d"))
+    return distinct_rows.groupBy("file_name").agg(
         F.sum("_n").alias("rows"),
         F.count_distinct("invoice_num").alias("distinct_lines"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.min(d).alias("min_sale_date"),
-        F.max(d).alias("max_sale_date"))
-    return summary
+        F.min("_first").alias("first_received_at"),
+        F.max("_last").alias("last_received_at"),
+        F.min("_min_d").alias("min_sale_date"),
+        F.max("_max_d").alias("max_sale_date"))
 
 
 def late_arrival_report(invoices: DataFrame, late_after_days: int = 30) -> DataFrame:

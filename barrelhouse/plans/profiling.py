@@ -15,7 +15,8 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
 
 
-def profile_datasets(tables: dict[str, DataFrame], show: bool = True) -> DataFrame:
+def profile_datasets(tables: dict[str, DataFrame], show: bool = True,
+                     copy_keys: dict[str, list[str]] | None = None) -> DataFrame:
     """Row count, repeated rows and empty rows per dataset; logs rows, schema and stats.
 
     The per-dataset displays are independent jobs and run concurrently.
@@ -26,15 +27,15 @@ def profile_datasets(tables: dict[str, DataFrame], show: bool = True) -> DataFra
                      for name, df in tables.items()]
         for done in shown:
             done.result()
-    return quality.profile_counts(tables)
+    return quality.profile_counts(tables, copy_keys)
 
 
 def run_profile_datasets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return profile_datasets(raw_tables(spark, raw_dir))
+    return profile_datasets(raw_tables(spark, raw_dir), copy_keys=schemas.RAW_COPY_KEYS)
 
 
 def run_count_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.count_duplicate_rows(raw_tables(spark, raw_dir))
+    return quality.count_duplicate_rows(raw_tables(spark, raw_dir), schemas.RAW_COPY_KEYS)
 
 
 def run_count_empty_rows(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -157,3 +157,12 @@ RAW_INVOICES = T.StructType(
     + [T.StructField("file_name", T.StringType(), True),
        T.StructField("received_at", T.TimestampNTZType(), True)]
 )
+
+# Columns whose equal values mean the rows are exact copies: the delivery file and line
+# number for invoice lines; the unique first column for census and crime. Counting distinct
+# rows on these keys gives the full-row answer while shuffling only the keys.
+RAW_COPY_KEYS = {
+    "liquor_invoices": ["file_name", "invoice_num"],
+    "county_census": ["county_id"],
+    "county_crime": ["county_name"],
+}

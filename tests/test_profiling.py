@@ -94,3 +94,17 @@ def test_text_width_gate_names_the_column(spark):
     assert (row.max_length, row.over_width_rows) == (6, 1)
     with pytest.raises(ValueError, match="t.zip"):
         quality.assert_text_widths(report)
+
+
+def test_copy_keys_give_the_full_row_answer(spark, odd_dir):
+    from barrelhouse import schemas
+    from barrelhouse.plans import deliveries
+
+    tables = profiling.raw_tables(spark, odd_dir)
+    by_rows = sorted(map(tuple, quality.profile_counts(tables).collect()))
+    by_keys = sorted(map(tuple, quality.profile_counts(tables, schemas.RAW_COPY_KEYS).collect()))
+    assert by_rows == by_keys
+    invoices = tables["liquor_invoices"]
+    full = sorted(map(tuple, deliveries.daily_delivery_summary(invoices, lines_are_copies=False).collect()))
+    keyed = sorted(map(tuple, deliveries.daily_delivery_summary(invoices).collect()))
+    assert full == keyed
