@@ -5,6 +5,9 @@ shuffles: Spark's partial aggregation collapses each task's rows per group first
 store or county holding a large share of all lines costs no more in the shuffle than
 any other. Joins to census data happen after aggregation, or against a checked-small
 county table, so the invoice lines themselves are never shuffled for a join.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

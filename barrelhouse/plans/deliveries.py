@@ -4,6 +4,9 @@ Lines arrive in daily files; a file may repeat a line, and a later file may carr
 corrected version of it. These jobs dedupe, merge, audit and summarise those deliveries.
 Every grouping is a hash aggregation with map-side partial results, so repeated lines are
 collapsed before they are shuffled.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Models are fitted from aggregated moments, so the invoice lines are reduced by Spark
 (partial aggregation, then a small shuffle) and only fixed-size sums reach the driver:
 at most one row of moments per model, whatever the number of lines.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

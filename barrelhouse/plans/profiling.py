@@ -1,4 +1,8 @@
-"""Profiling and quality jobs over the four raw datasets."""
+"""Profiling and quality jobs over the four raw datasets.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
+"""
 
 from __future__ import annotations
 

@@ -4,6 +4,9 @@ Writes go to new table versions (see :class:`Warehouse`), so a refresh that fail
 leaves the previous star current, and running it twice on the same input gives the same
 tables, generated keys included. The append-style load reproduces the script workflow,
 where staging and star tables accumulate rows across runs.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

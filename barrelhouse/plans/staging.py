@@ -5,6 +5,9 @@ functions also write the staging table into a :class:`Warehouse`. Typing is stri
 date that does not parse or a number that does not fit fails the job, and because the
 warehouse only makes a version current once it is complete, the table then keeps its
 previous rows.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Dimensions are the distinct attribute combinations seen in staging, exactly as l
 a renamed store or repriced item gives several rows for one key (``plans.deliveries``
 keeps one row per key). Each builder is a pure DataFrame function; ``write_star`` stores
 the results in a :class:`Warehouse`.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Readings come from the temperature dimension (one state's cities). The per-day
 temperature table is bounded by days times weather-station cities, so it is joined to
 invoice lines as a checked broadcast: lines of other cities are dropped in the scan
 tasks and never shuffled.
+
+Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
+``<table>.parquet`` per raw table) and returns the job's result as a DataFrame.
 """
 
 from __future__ import annotations
