@@ -57,3 +57,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_star_join_broadcasts_every_dimension(spark, sf0001):
+    from barrelhouse.plans import refresh
+
+    plan = refresh.run_star_join(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 5
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
