@@ -65,3 +65,15 @@ def test_star_join_broadcasts_every_dimension(spark, sf0001):
     plan = refresh.run_star_join(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 5
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["enrich_sales_with_census", "consumption_by_temperature",
+                                  "top_counties_per_capita", "weekday_temperature_volume"])
+def test_invoice_joins_are_broadcast(spark, sf0001, name):
+    from barrelhouse.plans import consumption as c
+    from barrelhouse.plans import weather as w
+
+    job = getattr(c, f"run_{name}", None) or getattr(w, f"run_{name}")
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
