@@ -29,3 +29,32 @@ def test_top_k_and_group_sum(spark):
     assert relational.filter_equals(df, k="a").count() == 2
     counts = {r.table_name: r.row_count for r in relational.count_rows({"t": df}).collect()}
     assert counts == {"t": 4}
+
+
+def test_sequential_ids_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from barrelhouse.operators.keys import add_sequential_id
+
+    cases = []
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["a", "b", None])),
+                    min_size=0, max_size=40),
+           st.integers(1, 5))
+    def collect(rows, parts):
+        cases.append((rows, parts))
+
+    collect()
+    for rows, parts in cases:
+        df = spark.createDataFrame(rows, "x int, s string").repartition(parts)
+        out = add_sequential_id(df, [F.col("x").asc_nulls_first(), F.col("s").asc_nulls_first()],
+                                num_partitions=parts).collect()
+        assert sorted(r.id for r in out) == list(range(len(rows)))
+
+        def key(r):
+            return ((r.x is not None, r.x or 0), (r.s is not None, r.s or ""))
+
+        ordered = [key(r) for r in sorted(out, key=lambda r: r.id)]
+        assert ordered == sorted(ordered)
