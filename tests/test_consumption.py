@@ -35,7 +35,8 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["top_volume_by_dimension", "per_capita_vs_income",
-                                  "category_share_by_county", "rolling_30_day_volume_by_county"])
+                                  "category_share_by_county", "rolling_30_day_volume_by_county",
+                                  "category_mix_by_income_band"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = RUNNERS[name](spark, odd_dir)
     assert_matches_sql(df, name, odd_dir, ordered=name in ORDERED)

@@ -27,6 +27,7 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["dedupe_invoice_lines", "corrected_invoice_lines",
-                                  "latest_store_version", "daily_delivery_summary"])
+                                  "latest_store_version", "daily_delivery_summary",
+                                  "item_price_history", "store_churn_by_year", "vendor_name_history"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(RUNNERS[name](spark, odd_dir), name, odd_dir)

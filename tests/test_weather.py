@@ -17,7 +17,8 @@ def test_matches_sql(spark, sf001, name):
     assert_matches_sql(RUNNERS[name](spark, sf001), name, sf001, rel_tol=1e-7)
 
 
-@pytest.mark.parametrize("name", ["consumption_by_temperature", "temperature_gap_report"])
+@pytest.mark.parametrize("name", ["consumption_by_temperature", "temperature_gap_report",
+                                  "weekday_temperature_volume"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(RUNNERS[name](spark, odd_dir), name, odd_dir, rel_tol=1e-7)
 
