@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barrelhouse.llm.batches import bound_text_batches
 from barrelhouse.llm.components import connected_components
 from barrelhouse.llm.words import mix, word_shingle_sets
+from barrelhouse.operators.joins import small_side
 from barrelhouse.session import shared_dir
 
 BANDS, ROWS = 24, 5
@@ -132,7 +134,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = 0.8, si
         return pd.Series(common / np.maximum(either, 1))
 
     named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.where("doc_id is not null").select("doc_id", "text").join(named, "doc_id", "left_semi")
+    texts = docs.where("doc_id is not null").select("doc_id", "text").join(small_side(named), "doc_id", "left_semi")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(jaccard("left", "right") >= similarity).select("a", "b")
@@ -147,6 +149,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5) ->
     shingle. Rows that share an id are one document with one result row; a null id is left out.
     """
     shared_dir(docs.sparkSession)
+    bound_text_batches(docs.sparkSession)
     signed = signature_table(docs.where("doc_id is not null"), size).checkpoint()
     texts = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     links = similar_pairs(candidate_pairs(texts).checkpoint(), docs, similarity, size)

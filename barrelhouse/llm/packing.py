@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from barrelhouse.llm.batches import bound_text_batches
 from barrelhouse.llm.words import hash_spans, text_blocks
 from barrelhouse.session import shared_dir
 
@@ -52,7 +53,7 @@ class WordEncoder:
     Keeps the ids of up to ``most`` parts under a 64-bit hash of their bytes and starts afresh beyond that.
     """
 
-    def __init__(self, tokenizer: str, most: int = 1_500_000):
+    def __init__(self, tokenizer: str, most: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.most = most
@@ -76,13 +77,17 @@ class WordEncoder:
             own = np.flatnonzero(missing)[where]
             raw = data.tobytes()
             parts = [raw[a:b].decode() for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            found = [
+                np.array(x.ids, np.uint32)
+                for k in range(0, len(parts), 5000)
+                for x in self.tokenizer.encode_batch_fast(parts[k : k + 5000], add_special_tokens=False)
+            ]
             size = np.fromiter(map(len, found), np.int64, len(found))
             spot = np.searchsorted(self.keys, new)
             self.first = np.insert(self.first, spot, len(self.ids) + np.cumsum(size) - size)
             self.size = np.insert(self.size, spot, size)
             self.keys = np.insert(self.keys, spot, new)
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+            self.ids = np.concatenate([self.ids, *found])
             at = np.searchsorted(self.keys, keys)
         size = self.size[at]
         ends = np.cumsum(size)
@@ -100,6 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
     The first piece of a long document takes what the full ones leave. ``tokenizer`` is the text of a
     tokenizer file, which goes to the tasks with the code.
     """
+    bound_text_batches(docs.sparkSession)
     key = zlib.crc32(tokenizer.encode())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
             _encoders[key] = WordEncoder(tokenizer)
         encoder = _encoders[key]
         for batch in batches:
-            for row, data, offsets in text_blocks(batch["text"], lower=False, block_bytes=1 << 22):
+            for row, data, offsets in text_blocks(batch["text"], lower=False, block_bytes=1 << 20):
                 ids, at = encoder.encode(data, offsets)
                 doc, piece, start, size, crc = [], [], [], [], []
                 for k in range(len(at) - 1):
