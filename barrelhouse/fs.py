@@ -29,6 +29,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, jpath = _fs_and_path(spark, source)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, False).close()
+
+
+def set_modified(spark: SparkSession, path: str, seconds: float) -> None:
+    """Set a file's modification time and fail if the file system does not keep it."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.setTimes(jpath, int(seconds * 1000), -1)
+    if fs.getFileStatus(jpath).getModificationTime() // 1000 != int(seconds):
+        raise OSError(f"the file system of {path} does not keep modification times")
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the plain files directly under ``path``."""
     fs, jpath = _fs_and_path(spark, path)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barrelhouse.functions._col import as_col, label
 
-# A dollar sign, one to six digits, a point and exactly two digits.
-MONEY_PATTERN = r"^\$[0-9]{1,6}\.[0-9]{2}$"
+# A dollar sign, one to six digits, a point and exactly two digits; not even a line break may follow.
+MONEY_PATTERN = r"\A\$[0-9]{1,6}\.[0-9]{2}\z"
 
 
 def is_valid_money(c: str | Column) -> Column:

@@ -22,9 +22,8 @@ def add_sequential_id(df: DataFrame, order_by: list[Column], id_col: str = "id",
     """
     spark = df.sparkSession
     shared_dir(spark)
-    # As many slices as input splits (or the shuffle setting, if larger): slices grow with the data.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              df.rdd.getNumPartitions())
+    # The shuffle setting fits the data's size; one slice per input split would make far more blocks.
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A random tie-breaker lets a large group of equal rows span several slices; equal rows
     # may take their numbers in any order, so it changes no result.
     ranked = order_by + [F.col("_tie")]

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 # Text that reads as a plain decimal number once surrounding spaces are trimmed.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
@@ -221,8 +221,9 @@ def audit_foreign_keys(fact: DataFrame, references: dict[str, tuple[str, DataFra
 
 
 def show_profile(name: str, df: DataFrame, stats: DataFrame, rows: int = 3) -> None:
-    """Log a dataset's first rows, schema and column statistics."""
-    log.info("dataset %s first rows: %s", name, [r.asDict() for r in df.take(rows)])
-    log.info("dataset %s schema:\n%s", name, df.schema.treeString())
-    for r in stats.collect():
-        log.info("dataset %s column %s", name, r.asDict())
+    """Print a dataset's first rows, schema and column statistics."""
+    print("\n".join([
+        f"dataset {name}, first rows:", *(str(r.asDict()) for r in df.take(rows)),
+        f"dataset {name}, schema:", df.schema.treeString(),
+        f"dataset {name}, columns:", *(str(r.asDict()) for r in stats.collect()),
+    ]))

@@ -236,7 +236,7 @@ def rolling_30_day_volume_by_county(invoices: DataFrame, days: int = 30) -> Data
     span = (Window.partitionBy("county_name").orderBy(F.unix_date("date"))
             .rangeBetween(-(days - 1), 0))
     return daily.select("county_name", "date",
-                        F.sum("daily_liters").over(span).alias("volume_liters_30d"))
+                        F.sum("daily_liters").over(span).cast("decimal(22,2)").alias("volume_liters_30d"))
 
 
 def year_over_year_growth_by_category(invoices: DataFrame) -> DataFrame:

@@ -279,7 +279,8 @@ def run_upsert_invoice_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_invoice_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return invoice_totals(latest_per_invoice(_invoices(spark, raw_dir)))
+    needed = ["invoice_num", "received_at", "store_num", "date", "bottle_sold", "volume_sold_ltr", "sale"]
+    return invoice_totals(latest_per_invoice(_invoices(spark, raw_dir).select(needed)))
 
 
 def run_corrected_invoice_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -307,9 +308,13 @@ def run_store_coordinates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def run_store_name_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the name history into a fresh table by merging the delivered lines."""
+    """Build the name history from the first half of the deliveries, then merge the second half into it."""
     wh = staging.fresh_warehouse(spark)
-    wh.write(merge_store_name_history(None, _invoices(spark, raw_dir)), "store_name_history")
+    invoices = _invoices(spark, raw_dir)
+    half = F.lit(invoices.agg(F.percentile_approx("received_at", 0.5)).first()[0])
+    early = F.coalesce(F.col("received_at") <= half, F.lit(False))
+    wh.write(merge_store_name_history(None, invoices.where(early)), "store_name_history")
+    wh.write(merge_store_name_history(wh.read("store_name_history"), invoices.where(~early)), "store_name_history")
     return wh.read("store_name_history")
 
 

@@ -172,13 +172,17 @@ def monthly_volume_forecast(invoices: DataFrame, horizon: int = 6,
     # Every month from a county's first sale to the end of the data; gaps count as zero.
     months = spans.select("county_name", F.explode(F.sequence("t0", F.lit(last))).alias("t"))
     filled = months.join(monthly, ["county_name", "t"], "left").fillna(0.0, ["v"])
+    # The season compares months with the whole history; the forecast starts from recent months, each
+    # weighing half as much as the one a year later, so that it follows a county that grows or shrinks.
+    weight = F.pow(F.lit(0.5), (F.lit(last) - F.col("t")) / 12)
+    recent = filled.groupBy("county_name").agg((F.sum(F.col("v") * weight) / F.sum(weight)).alias("level"))
     level = filled.groupBy("county_name").agg(F.avg("v").alias("level"))
     by_month = filled.groupBy("county_name", (F.col("t") % 12 + 1).alias("month")).agg(
         F.avg("v").alias("month_mean"))
     seasonal = by_month.join(level, "county_name").select(
         "county_name", "month",
         (F.lit(1.0) + F.lit(season_weight) * (safe_ratio("month_mean", "level") - 1)).alias("season"))
-    future = level.select("county_name", "level",
+    future = recent.select("county_name", "level",
                           F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"))
     future = future.withColumn("month", (F.col("t") % 12 + 1).cast("int"))
     out = future.join(seasonal, ["county_name", "month"], "left")
@@ -198,8 +202,11 @@ def county_consumption_clusters(invoices: DataFrame, county_dim: DataFrame, k: i
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     demographics = ["poverty", "income_per_cap", "unemployment", "crime_rate_per_100000"]
-    counties = county_dim.where((F.col("total_pop") > 0)).select(
-        "county", "total_pop", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in demographics]
+    known = county_dim.where(F.col("total_pop") > 0)
+    # A missing figure says nothing about a county, so it takes the mean of the others.
+    means = known.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in demographics]).first()
+    counties = known.select(
+        "county", "total_pop", *[F.coalesce(F.col(c).cast("double"), F.lit(means[c] or 0.0)).alias(c) for c in demographics]
     ).distinct()
     sold = _category_litres_by_county(invoices).withColumn(
         "category", F.coalesce("category_name", F.lit("(none)")))

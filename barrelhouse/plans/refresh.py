@@ -83,16 +83,25 @@ def gate(counts: dict[str, int], names: list[str]) -> None:
             raise ValueError(f"quality check failed: table {name} is empty or missing")
 
 
+def write_gated_star(warehouse: Warehouse) -> dict[str, int]:
+    """Write the six star tables aside, check them, and only then let readers see them."""
+    held = warehouse.held()
+    counts = star.write_star(held)
+    gate(counts, STAR_ORDER)
+    held.publish()
+    return counts
+
+
 def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
     """Stage, check staging, rebuild the star, check the star; report all ten tables.
 
     Row counts are observed while each table is written, so the gates and the report
-    scan nothing again; no star table is written unless all four staging tables have rows.
+    scan nothing again. No star table changes unless all four staging tables and all six new
+    star tables have rows; otherwise the previous star stays current.
     """
     counts = write_staging(warehouse, sources)
     gate(counts, STAGING_ORDER)
-    counts.update(star.write_star(warehouse))
-    gate(counts, STAR_ORDER)
+    counts.update(write_gated_star(warehouse))
     return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
 
 
@@ -114,17 +123,16 @@ def daily_refresh(warehouse: Warehouse, landing: str, reference: dict[str, DataF
     frames["staging_liquor_sales"] = warehouse.spark.read.parquet(staged_lines)
     counts = warehouse.write_many(frames)
     gate(counts, STAGING_ORDER)
-    counts.update(star.write_star(warehouse))
-    gate(counts, STAR_ORDER)
+    counts.update(write_gated_star(warehouse))
     return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
 
 
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
-    """Row counts of the ten tables; logs up to ``show`` rows of each. Asserts nothing."""
+    """Row counts of the ten tables; prints up to ``show`` rows of each. Asserts nothing."""
     names = [n for n in STAGING_ORDER + STAR_ORDER if warehouse.exists(n)]
 
     def sample(name: str) -> None:
-        log.info("table %s sample: %s", name, [r.asDict() for r in warehouse.read(name).take(show)])
+        print("\n".join([f"table {name}:", *(str(r.asDict()) for r in warehouse.read(name).take(show))]))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         for done in [pool.submit(sample, n) for n in names]:
@@ -135,15 +143,28 @@ def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
 def create_tables(warehouse: Warehouse) -> DataFrame:
     """Create any of the ten tables that does not exist yet, empty and typed.
 
-    Returns the catalog state: each table's column count and row count.
+    Returns each table's columns in order and whether this run created the table.
+    """
+    created = [name for name in schemas.WAREHOUSE_TABLES if not warehouse.exists(name)]
+    for name in created:
+        warehouse.create(name, schemas.WAREHOUSE_TABLES[name])
+    report = quality.schema_report({n: warehouse.read(n) for n in schemas.WAREHOUSE_TABLES})
+    return report.select("table_name", "position", "column_name", "data_type",
+                         F.col("table_name").isin(created).alias("created"))
+
+
+def drop_tables(warehouse: Warehouse, names: list[str] | None = None) -> DataFrame:
+    """Drop the named tables (by default all ten) where they exist.
+
+    Returns each table's rows just before the drop, null if it was absent, and whether readers still find it.
     """
-    for name, schema in schemas.WAREHOUSE_TABLES.items():
-        warehouse.create(name, schema)
-    frames = {n: warehouse.read(n) for n in schemas.WAREHOUSE_TABLES}
-    counts = quality.count_tables(frames)
-    widths = warehouse.spark.createDataFrame(
-        [(n, len(df.columns)) for n, df in frames.items()], "table_name string, columns int")
-    return counts.join(widths, "table_name").select("table_name", "columns", "row_count")
+    names = STAGING_ORDER + STAR_ORDER if names is None else names
+    rows = []
+    for name in dict.fromkeys(names):
+        count = warehouse.count(name) if warehouse.exists(name) else None
+        warehouse.drop(name)
+        rows.append((name, count, warehouse.exists(name)))
+    return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint, exists boolean")
 
 
 NARROW_COLUMNS = {"store_dim": schemas.STORE_DIM_WIDTHS, "temperature_dim": schemas.TEMPERATURE_DIM_WIDTHS}
@@ -193,11 +214,12 @@ def write_partitioned_sales_fact(warehouse: Warehouse, fact: DataFrame,
                                  table: str = "sales_fact_by_month") -> DataFrame:
     """Write the fact under one folder per sale (year, month); returns facts per month.
 
+    A month's facts come together, and a large month is split over several tasks and files.
     Readers filtering on year and month then list and read only those folders. A rewrite
     is a new version of the table, replacing the earlier contents for readers.
     """
     dated = fact.withColumns({"year": F.year("date"), "month": F.month("date")})
-    warehouse.write(dated.repartition("year", "month"), table, partition_by=["year", "month"])
+    warehouse.write(dated.hint("rebalance", "year", "month"), table, partition_by=["year", "month"])
     return (warehouse.read(table).groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("row_count")))
 
@@ -258,6 +280,18 @@ def run_warehouse_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse_report(built_warehouse(spark, raw_dir))
 
 
+def run_create_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage the sources into a fresh warehouse, then create the tables still missing."""
+    wh = staging.fresh_warehouse(spark)
+    write_staging(wh, read_sources(spark, raw_dir))
+    return create_tables(wh)
+
+
+def run_drop_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a fresh warehouse and drop its ten tables."""
+    return drop_tables(built_warehouse(spark, raw_dir))
+
+
 def run_append_star_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reset a fresh warehouse, run the append-style load twice, report the ten tables."""
     wh = staging.fresh_warehouse(spark)

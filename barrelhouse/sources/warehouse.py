@@ -23,6 +23,8 @@ from barrelhouse import fs
 
 _counter = itertools.count()
 _PREFIX = "version="
+_HELD = "held="
+_DROPPED = "_DROPPED"
 
 
 def _new_version() -> str:
@@ -34,6 +36,8 @@ def _new_version() -> str:
 class Warehouse:
     """Named tables under one root folder."""
 
+    _write_prefix = _PREFIX
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -53,10 +57,28 @@ class Warehouse:
         path = self.table_path(name)
         found = [d for d in fs.list_dirs(self.spark, path) if d.startswith(_PREFIX)]
         for folder in sorted(found, reverse=True):
+            if fs.exists(self.spark, f"{path}/{folder}/{_DROPPED}"):
+                return None
             if fs.exists(self.spark, f"{path}/{folder}/_SUCCESS"):
                 return f"{path}/{folder}"
         return None
 
+    def drop(self, name: str) -> None:
+        """Make the table absent for readers; its versions stay, and it can be created anew."""
+        if self.exists(name):
+            fs.touch(self.spark, f"{self.table_path(name)}/{_PREFIX}{_new_version()}/{_DROPPED}")
+
+    def superseded(self) -> list[tuple[str, str]]:
+        """Table name and folder of every complete version that readers no longer see."""
+        return [(name, f"{self.table_path(name)}/{_PREFIX}{version}")
+                for name in fs.list_dirs(self.spark, self.root) if not name.startswith("_")
+                for version in self.versions(name)
+                if f"{self.table_path(name)}/{_PREFIX}{version}" != self.current_path(name)]
+
+    def held(self) -> HeldWarehouse:
+        """This warehouse with writes that readers only see once they are published."""
+        return HeldWarehouse(self.spark, self.root)
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -68,7 +90,7 @@ class Warehouse:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Replace the table's contents with ``df`` by writing a new version."""
-        path = f"{self.table_path(name)}/{_PREFIX}{_new_version()}"
+        path = f"{self.table_path(name)}/{self._write_prefix}{_new_version()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -123,3 +145,27 @@ class Warehouse:
 
     def count(self, name: str) -> int:
         return self.read(name).count()
+
+
+class HeldWarehouse(Warehouse):
+    """Writes beside the current versions; ``publish`` makes everything written current.
+
+    Reads see the current versions. What is never published stays where it was written.
+    """
+
+    _write_prefix = _HELD
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._written: list[str] = []
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        path = super().write(df, name, partition_by)
+        self._written.append(path)
+        return path
+
+    def publish(self) -> None:
+        """Rename the written folders, one quick step each, after all of them are complete."""
+        while self._written:
+            path = self._written.pop()
+            fs.rename(self.spark, path, path.replace(f"/{_HELD}", f"/{_PREFIX}"))

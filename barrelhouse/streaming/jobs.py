@@ -170,13 +170,13 @@ def store_revenue_windows(lines: DataFrame, window: str = "1 day", lateness: str
     bounds the state to the open windows.
     """
     amount = parse_money("sale")
-    # Watermarks need a zoned timestamp; arrival times are wall-clock, read in the session zone.
-    arrivals = lines.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    # Watermarks need a zoned timestamp. Arrival times are read as UTC, whatever the session's zone, so days start at midnight.
+    epoch = "timestamp_ntz'1970-01-01 00:00:00'"
+    arrivals = lines.withColumn("_arrival", F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, received_at))"))
     return (arrivals.withWatermark("_arrival", lateness)
             .groupBy(F.window("_arrival", window).alias("w"), "store_num")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("revenue"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            .select(*[F.expr(f"timestampadd(SECOND, unix_seconds(w.{edge}), {epoch})").alias(f"window_{edge}") for edge in ("start", "end")],
                     "store_num", "lines", "revenue"))
 
 

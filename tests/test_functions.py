@@ -114,3 +114,17 @@ def test_normalized_county_match(spark):
     assert [(r.county, r.volume_liters) for r in exact] == [("Polk", Decimal("2.00"))]
     assert [(r.county, r.volume_liters) for r in loose] == [("POLK", Decimal("8.00"))]
     assert len(consumption.enrich_sales_with_census(lines, census, normalize=True).collect()) == 3
+
+
+def test_money_text_allows_nothing_after_the_cents(spark):
+    from barrelhouse.functions.money import is_valid_money
+    rows = spark.createDataFrame([("$12.50",), ("$12.50\n",), ("$12.50\r\n",), ("$12.5",)], "m string")
+    assert [r[0] for r in rows.select(is_valid_money("m")).collect()] == [True, False, False, False]
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    from barrelhouse.sources.csv import read_csv_by_position, write_csv
+    rows = spark.createDataFrame([("", 1), (None, 2), ("x", None)], "t string, n int")
+    write_csv(rows.coalesce(1), f"{tmp_path}/files")
+    back = read_csv_by_position(spark, f"{tmp_path}/files", rows.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([("", 1), (None, 2), ("x", None)], key=repr)

@@ -80,8 +80,10 @@ def test_partitioned_fact_prunes_months(spark, sf0001, tmp_root):
 
 def test_create_tables_then_insert_conforms(spark, tmp_root):
     wh = Warehouse(spark, f"{tmp_root}/wh")
-    state = {r.table_name: (r.columns, r.row_count) for r in refresh.create_tables(wh).collect()}
-    assert state["sales_fact"] == (10, 0) and state["staging_census"] == (37, 0)
+    state = refresh.create_tables(wh)
+    assert state.where("table_name = 'sales_fact' AND created").count() == 10
+    assert state.where("table_name = 'staging_census' AND created").count() == 37
+    assert refresh.create_tables(wh).where("created").count() == 0
     rows = spark.createDataFrame([(7, "S", "A", "C", "50309", "Polk")],
                                  "store_id bigint, store_name string, address string, city string, "
                                  "zip_code string, county string")
@@ -91,3 +93,42 @@ def test_create_tables_then_insert_conforms(spark, tmp_root):
     with pytest.raises(Exception, match="zip_code"):
         refresh.insert_select(wh, too_wide, "store_dim")
     assert wh.count("store_dim") == 1
+
+
+def test_failed_star_gate_keeps_the_previous_star(spark, sf0001, tmp_root):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    sources = refresh.read_sources(spark, sf0001)
+    refresh.gated_full_refresh(wh, sources)
+    before = {name: wh.current_path(name) for name in refresh.STAR_ORDER}
+    elsewhere = dict(sources, staging_crime=sources["staging_crime"].withColumn("fips_st", F.lit(1)))
+    elsewhere["staging_census"] = sources["staging_census"].where("state != 'Iowa'")
+    with pytest.raises(ValueError, match="county_census_dim"):
+        refresh.gated_full_refresh(wh, elsewhere)
+    assert {name: wh.current_path(name) for name in refresh.STAR_ORDER} == before
+
+
+def test_dropped_table_is_absent_until_created_anew(spark, tmp_root):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    for name in ("store_dim", "item_dim"):
+        wh.write(spark.createDataFrame([(1,)], "x int"), name)
+    report = {r.table_name: (r.row_count, r.exists) for r in refresh.drop_tables(wh, ["store_dim", "time_dim"]).collect()}
+    assert report == {"store_dim": (1, False), "time_dim": (None, False)}
+    with pytest.raises(KeyError):
+        wh.read("store_dim")
+    assert wh.count("item_dim") == 1
+    assert [name for name, _ in wh.superseded()] == ["store_dim"]
+    refresh.create_tables(wh)
+    assert wh.count("store_dim") == 0 and wh.count("item_dim") == 1
+
+
+def test_large_month_is_written_by_several_tasks(spark, tmp_root):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    fact = spark.range(200_000).select("id", F.to_date(F.lit("2016-03-01")).alias("date"), F.rand(1).alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        counts = refresh.write_partitioned_sales_fact(wh, fact)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert [tuple(r) for r in counts.collect()] == [(2016, 3, 200_000)]
+    assert len(wh.read("sales_fact_by_month").inputFiles()) > 1
