@@ -86,10 +86,10 @@ def shingles(hashes: np.ndarray, docs: np.ndarray, n_docs: int, size: int) -> tu
     out = hashes.copy()
     whole = np.ones(n, bool)
     for k in range(1, size):
-        follows = np.zeros(n, bool)
-        follows[: n - k] = docs[k:] == docs[: n - k]
-        step = np.zeros(n, np.uint64)
-        step[: n - k] = hashes[k:]
+        follows, step = np.zeros(n, bool), np.zeros(n, np.uint64)
+        if k < n:
+            follows[:-k] = docs[k:] == docs[:-k]
+            step[:-k] = hashes[k:]
         out = np.where(follows, mix(out * np.uint64(0x100000001B3) + step), out)
         whole &= follows
     counts = np.bincount(docs, minlength=n_docs)
