@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,10 @@ def independent_parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     left, right = seen[:-1], seen[1:]
     cut = ((left & 2) > 0) & ((right & 16) > 0) | ((left & 4) > 0) & ((right & 10) > 0) | ((left & 12) > 0) & ((right & 2) > 0)
     cut[:-1] |= ((right[:-1] & 1) > 0) & ((right[1:] & 16) > 0)
-    return np.union1d(np.flatnonzero(cut) + 1, offsets)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = cut
+    begins[offsets] = True
+    return np.flatnonzero(begins)
 
 
 class WordEncoder:
@@ -53,14 +57,14 @@ class WordEncoder:
     Keeps the ids of up to ``most`` parts under a 64-bit hash of their bytes and starts afresh beyond that.
     """
 
-    def __init__(self, tokenizer: str, most: int = 1_000_000):
+    def __init__(self, tokenizer: str, most: int = 1_500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.most = most
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.first, self.size, self.ids = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.uint32))
+        self.keys, self.first, self.size, self.ids = (np.empty(0, t) for t in (np.uint64, np.int32, np.int32, np.uint32))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and the offsets of its texts in them."""
@@ -73,25 +77,27 @@ class WordEncoder:
             if len(self.keys) > self.most:
                 self._forget()
                 missing[:] = True
-            new, where = np.unique(keys[missing], return_index=True)
+            new, where, which = np.unique(keys[missing], return_index=True, return_inverse=True)
             own = np.flatnonzero(missing)[where]
             raw = data.tobytes()
             parts = [raw[a:b].decode() for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
             found = [
-                np.array(x.ids, np.uint32)
-                for k in range(0, len(parts), 5000)
+                x.ids for k in range(0, len(parts), 5000)
                 for x in self.tokenizer.encode_batch_fast(parts[k : k + 5000], add_special_tokens=False)
             ]
-            size = np.fromiter(map(len, found), np.int64, len(found))
+            size = np.fromiter(map(len, found), np.int32, len(found))
             spot = np.searchsorted(self.keys, new)
+            moved = np.cumsum(np.bincount(spot, minlength=len(self.keys) + 1))  # how far the known keys move up
+            at = np.where(missing, 0, at + moved[np.minimum(at, len(self.keys))])
+            at[missing] = (spot + np.arange(len(new)))[which]
             self.first = np.insert(self.first, spot, len(self.ids) + np.cumsum(size) - size)
             self.size = np.insert(self.size, spot, size)
             self.keys = np.insert(self.keys, spot, new)
-            self.ids = np.concatenate([self.ids, *found])
-            at = np.searchsorted(self.keys, keys)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())])
         size = self.size[at]
         ends = np.cumsum(size)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[at] - (ends - size), size)]
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self.ids[np.arange(total, dtype=np.int32) + np.repeat(self.first[at] - (ends - size).astype(np.int32), size)]
         return ids, np.append(0, ends)[np.searchsorted(cuts, offsets)]
 
 
