@@ -119,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
             _encoders[key] = WordEncoder(tokenizer)
         encoder = _encoders[key]
         for batch in batches:
-            for row, data, offsets in text_blocks(batch["text"], lower=False, block_bytes=1 << 20):
+            for row, data, offsets in text_blocks(batch["text"], lower=False, block_bytes=1 << 19):
                 ids, at = encoder.encode(data, offsets)
                 doc, piece, start, size, crc = [], [], [], [], []
                 for k in range(len(at) - 1):
@@ -133,6 +133,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
                     "doc_id": batch["doc_id"].take(pa.array(doc, pa.int64())), "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start, pa.int64()), "length": pa.array(size, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
                 })
+        pa.default_memory_pool().release_unused()  # the worker lives on beside those of other stages
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

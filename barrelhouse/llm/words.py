@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def text_blocks(texts: pa.Array, lower: bool = True, block_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, lower: bool = True, block_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column into runs of whole texts of about ``block_bytes``.
 
     Yields the row number of the first text, all bytes of the run, and the offsets of its texts in
