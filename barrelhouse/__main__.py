@@ -1,6 +1,6 @@
 """Command line: run the warehouse refresh or any job over a folder of raw tables.
 
-    python -m barrelhouse refresh --raw RAW_DIR --warehouse WAREHOUSE_DIR
+    python -m barrelhouse refresh (--raw RAW_DIR | --files DELIVERED_DIR) --warehouse WAREHOUSE_DIR
     python -m barrelhouse run NAME --raw RAW_DIR [--out PARQUET_DIR] [--show N]
     python -m barrelhouse list
 
@@ -38,8 +38,11 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")
     ref = sub.add_parser("refresh", help="stage the sources, gate, rebuild the star, gate again")
-    ref.add_argument("--raw", required=True)
+    source = ref.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help="folder of raw Parquet tables")
+    source.add_argument("--files", help="folder of delivered CSV and JSON files")
     ref.add_argument("--warehouse", required=True)
+    ref.add_argument("--check-widths", action="store_true", help="fail on text wider than declared")
     run = sub.add_parser("run", help="run one job and write or show its result")
     run.add_argument("name")
     run.add_argument("--raw", required=True)
@@ -52,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "refresh":
-        report = refresh.gated_full_refresh(Warehouse(spark, args.warehouse),
-                                            refresh.read_sources(spark, args.raw))
+        sources = refresh.read_sources(spark, args.raw) if args.raw else refresh.read_delivered_sources(spark, args.files)
+        report = refresh.gated_full_refresh(Warehouse(spark, args.warehouse), sources, args.check_widths)
         report.show(truncate=False)
         return 0
     result = find_job(args.name)(spark, args.raw)

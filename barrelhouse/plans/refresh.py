@@ -38,6 +38,26 @@ def read_sources(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {table: read_raw(spark, raw_dir, raw) for table, raw in SOURCE_OF.items()}
 
 
+def read_delivered_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four sources as delivered, keyed like :func:`read_sources`.
+
+    ``folder`` holds ``liquor_invoices.csv``, ``county_census.csv``, ``county_crime.csv`` (header CSV, read by
+    column position) and ``temperature_readings.json`` (one record per line), each a file or a folder of files.
+    """
+    return {
+        "staging_census": staging.read_census_csv(spark, f"{folder}/county_census.csv"),
+        "staging_crime": staging.read_crime_csv(spark, f"{folder}/county_crime.csv"),
+        "staging_temperature": staging.read_temperature_json(spark, f"{folder}/temperature_readings.json"),
+        "staging_liquor_sales": staging.read_sales_csv(spark, f"{folder}/liquor_invoices.csv"),
+    }
+
+
+def assert_source_widths(sources: dict[str, DataFrame]) -> None:
+    """Fail naming every source column that holds text wider than declared."""
+    raw = {SOURCE_OF[table]: df for table, df in sources.items()}
+    quality.assert_text_widths(quality.text_width_report(raw, schemas.RAW_TEXT_WIDTHS))
+
+
 def _staged(table: str, raw: DataFrame) -> DataFrame:
     return {
         "staging_census": staging.stage_census,
@@ -92,13 +112,17 @@ def write_gated_star(warehouse: Warehouse) -> dict[str, int]:
     return counts
 
 
-def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
+def gated_full_refresh(warehouse: Warehouse, sources: dict[str, DataFrame],
+                       check_widths: bool = False) -> DataFrame:
     """Stage, check staging, rebuild the star, check the star; report all ten tables.
 
     Row counts are observed while each table is written, so the gates and the report
     scan nothing again. No star table changes unless all four staging tables and all six new
-    star tables have rows; otherwise the previous star stays current.
+    star tables have rows; otherwise the previous star stays current. With ``check_widths``
+    nothing at all is written if a source holds text wider than declared.
     """
+    if check_widths:
+        assert_source_widths(sources)
     counts = write_staging(warehouse, sources)
     gate(counts, STAGING_ORDER)
     counts.update(write_gated_star(warehouse))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barrelhouse import schemas
 from barrelhouse.functions import parse_money
@@ -83,50 +82,38 @@ def stream_daily_county_volume(spark: SparkSession, landing: str, output_root: s
     return warehouse.read(table)
 
 
-# Row payloads cross to Python as one JSON text column; timestamps keep microseconds.
-_PAYLOAD_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
 def first_delivered_lines(lines: DataFrame) -> DataFrame:
     """Each invoice number's first delivered row, emitted once across all micro-batches.
 
-    The state per number is one flag; within a micro-batch the earliest received row wins.
-    Only the key, the arrival time and the rest of the row packed as one JSON text travel
-    to the Python workers, which halves the per-key conversion cost; the row is unpacked
-    on the JVM side afterwards.
+    Within a micro-batch the earliest received row wins, a row without an arrival time last. Each
+    task keeps one row per number before the shuffle, so a number that fills much of a batch costs
+    one row per task, and again after it. Built-in deduplication then remembers the numbers seen.
     """
-    payload_fields = [f for f in lines.schema.fields if f.name not in ("invoice_num", "received_at")]
-    payload_schema = T.StructType(payload_fields)
-    packed = lines.select("invoice_num", "received_at",
-                          F.to_json(F.struct(*[f.name for f in payload_fields]), _PAYLOAD_OPTIONS).alias("_row"))
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        # Fold the key's rows chunk by chunk, keeping only the earliest: memory stays
-        # constant however many copies of a line arrive.
-        best = None
-        for chunk in batches:
-            if len(chunk) == 0:
-                continue
-            first = chunk.iloc[[int(chunk["received_at"].to_numpy().argmin())]]
-            if best is None or first["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = first
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    firsts = packed.groupBy("invoice_num").applyInPandasWithState(
-        first_delivery, outputStructType="invoice_num string, received_at timestamp_ntz, _row string",
-        stateStructType="seen boolean", outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    unpacked = firsts.select("invoice_num", "received_at",
-                             F.from_json("_row", payload_schema, _PAYLOAD_OPTIONS).alias("_r"))
-    return unpacked.select(*[F.col(c) if c in ("invoice_num", "received_at") else F.col(f"_r.{c}").alias(c)
-                             for c in lines.columns])
+
+    # Defined here so that both are shipped to the Python workers by value.
+    def first_rows(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        if not held:
+            return []
+        table = pa.Table.from_batches(held).combine_chunks()
+        number = table["invoice_num"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        arrival = table["received_at"].cast(pa.int64()).fill_null(2**63 - 1).to_numpy()
+        order = np.lexsort((arrival, number))
+        first = np.diff(number[order], prepend=-1) != 0
+        return table.take(pa.array(order[first])).to_batches()
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, settled = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows > 2 * settled + 50_000:
+                held = first_rows(held)
+                rows = settled = sum(map(len, held))
+        yield from first_rows(held)
+
+    schema = lines.schema
+    return (lines.mapInArrow(earliest, schema).repartition("invoice_num").mapInArrow(earliest, schema)
+            .dropDuplicates(["invoice_num"]))
 
 
 def stream_dedupe_invoice_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,

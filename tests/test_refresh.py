@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from barrelhouse.plans import refresh, staging
 from barrelhouse.sources import Warehouse
+from barrelhouse.sources.csv import write_csv
+from barrelhouse.sources.json import write_json_lines
 from tests.oracle import assert_matches_sql
 
 RUNNERS = {
@@ -121,6 +123,36 @@ def test_dropped_table_is_absent_until_created_anew(spark, tmp_root):
     assert wh.count("store_dim") == 0 and wh.count("item_dim") == 1
 
 
+def test_refresh_from_delivered_files_gives_the_same_tables(spark, sf0001, tmp_root):
+    files = f"{tmp_root}/files"
+    sources = refresh.read_sources(spark, sf0001)
+    lines = sources["staging_liquor_sales"].select(*refresh.schemas.RAW_SALES_TEXT.fieldNames())
+    # Made up for the test: one address in ten is empty text, which is not the same as none.
+    lines = lines.withColumn("address", F.when(F.col("item_num") % 10 == 0, "").otherwise(F.col("address")))
+    sources["staging_liquor_sales"] = lines
+    write_csv(lines, f"{files}/liquor_invoices.csv")
+    write_csv(sources["staging_census"], f"{files}/county_census.csv")
+    write_csv(sources["staging_crime"], f"{files}/county_crime.csv")
+    write_json_lines(sources["staging_temperature"], f"{files}/temperature_readings.json")
+    tables, delivered = Warehouse(spark, f"{tmp_root}/tables"), Warehouse(spark, f"{tmp_root}/delivered")
+    refresh.gated_full_refresh(tables, sources)
+    refresh.gated_full_refresh(delivered, refresh.read_delivered_sources(spark, files))
+    assert delivered.read("staging_liquor_sales").where("address = ''").count() > 0
+    for name in refresh.STAGING_ORDER + refresh.STAR_ORDER:
+        one, other = tables.read(name), delivered.read(name)
+        assert one.schema == other.schema, name
+        assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0, name
+
+
+def test_width_check_stops_a_refresh_before_it_writes(spark, sf0001, tmp_root):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    sources = refresh.read_sources(spark, sf0001)
+    wide = sources["staging_liquor_sales"].withColumn("vendor_name", F.repeat(F.lit("x"), 500))
+    with pytest.raises(ValueError, match="liquor_invoices.vendor_name"):
+        refresh.gated_full_refresh(wh, dict(sources, staging_liquor_sales=wide), check_widths=True)
+    assert not any(wh.exists(name) for name in refresh.STAGING_ORDER)
+
+
 def test_large_month_is_written_by_several_tasks(spark, tmp_root):
     wh = Warehouse(spark, f"{tmp_root}/wh")
     fact = spark.range(200_000).select("id", F.to_date(F.lit("2016-03-01")).alias("date"), F.rand(1).alias("x"))
