@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barrelhouse.session import shared_dir
 
+_SLICES = 64
+
 
 def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Give every linked node the smallest node id that it can reach.
@@ -17,8 +19,8 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
 
     Each round joins every node to the smallest neighbour twice: first the larger neighbours,
     then the smaller ones, after which the links are stars. Minima are combined before each
-    shuffle, so a node with very many links costs one row per task there, and no group of links is
-    ever gathered. Every round is checkpointed, which keeps the plan short and survives lost
+    shuffle and the links of one node are dealt to many tasks, so no group of links is ever
+    gathered. Every round is checkpointed, which keeps the plan short and survives lost
     executors.
     """
     spark = links.sparkSession
@@ -47,17 +49,28 @@ def _settle(stars: DataFrame) -> tuple[DataFrame, tuple | None]:
     return stars, (n, mark) if n else None
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """``a, b, least``: every link with the smallest ``b`` of its ``a``.
+
+    The links of one ``a`` are dealt to up to ``_SLICES`` places, each of which learns the smallest ``b`` of all, so
+    that a node with very many links does not meet them all in one task.
+    """
+    links = links.withColumn("slice", F.pmod(F.xxhash64("b"), F.lit(_SLICES)))
+    least = (
+        links.groupBy("a", "slice").agg(F.min("b").alias("least"))
+        .groupBy("a").agg(F.min("least").alias("least"), F.collect_list("slice").alias("slices"))
+        .select("a", "least", F.explode("slices").alias("slice"))
+    )
+    return links.join(least, ["a", "slice"]).select("a", "b", "least")
+
+
 def _large_star(stars: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node among it and its neighbours."""
     both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    return (
-        both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-    )
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    least = stars.groupBy("a").agg(F.min("b").alias("least"))
-    moved = stars.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    hung = [F.struct(F.col(node).alias("a"), F.col("least").alias("b")) for node in ("a", "b")]
+    return _with_least(stars).select(F.inline(F.array(*hung))).where("a != b").distinct()
