@@ -49,7 +49,7 @@ def _settle(stars: DataFrame) -> tuple[DataFrame, tuple | None]:
     return stars, (n, mark) if n else None
 
 
-def _with_least(links: DataFrame) -> DataFrame:
+def with_least(links: DataFrame) -> DataFrame:
     """``a, b, least``: every link with the smallest ``b`` of its ``a``.
 
     The links of one ``a`` are dealt to up to ``_SLICES`` places, each of which learns the smallest ``b`` of all, so
@@ -67,10 +67,10 @@ def _with_least(links: DataFrame) -> DataFrame:
 def _large_star(stars: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node among it and its neighbours."""
     both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+    return with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     hung = [F.struct(F.col(node).alias("a"), F.col("least").alias("b")) for node in ("a", "b")]
-    return _with_least(stars).select(F.inline(F.array(*hung))).where("a != b").distinct()
+    return with_least(stars).select(F.inline(F.array(*hung))).where("a != b").distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.batches import bound_text_batches
-from barrelhouse.llm.components import connected_components
+from barrelhouse.llm.components import connected_components, with_least
 from barrelhouse.llm.words import mix, word_shingle_sets
 from barrelhouse.operators.joins import small_side
 from barrelhouse.session import shared_dir
@@ -154,8 +154,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5) ->
     texts = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     links = similar_pairs(candidate_pairs(texts).checkpoint(), docs, similarity, size)
     copies = (
-        signed.select("doc_id", "copy").join(texts.select("copy", F.col("doc_id").alias("first")), "copy")
-        .where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+        with_least(signed.select(F.col("copy").alias("a"), F.col("doc_id").alias("b")))
+        .where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     )
     groups = connected_components(links.unionByName(copies))
     component = F.coalesce("component", "doc_id")
