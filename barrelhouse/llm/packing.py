@@ -29,10 +29,11 @@ GROUP = 16_384
 def independent_parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets that cut the bytes into parts which a byte-level tokenizer encodes independently.
 
-    Such a tokenizer splits text before it merges anything, always before a space that a visible
-    character follows, between visible characters and the white space after them, between a line break
+    Such a tokenizer splits text before it merges anything, always before the last white space in front of
+    a visible character, between visible characters and the white space after them, between a line break
     and the visible character after it, and between a letter and a mark other than an apostrophe.
-    Only splits that the bytes at hand prove are used, so no part is ever cut too finely.
+    Only splits that the bytes at hand prove are used, so no part is ever cut too finely. White space at
+    the end of a text stays whole, whatever the next text starts with.
     """
     kind = np.zeros(256, np.uint8)  # bits: 1 space, 2 other ASCII white space, 4 ASCII letter, 8 ASCII mark, 16 begins a visible character
     kind[[32]] = 1
@@ -44,9 +45,11 @@ def independent_parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     seen = kind[data]
     left, right = seen[:-1], seen[1:]
     cut = ((left & 2) > 0) & ((right & 16) > 0) | ((left & 4) > 0) & ((right & 10) > 0) | ((left & 12) > 0) & ((right & 2) > 0)
-    cut[:-1] |= ((right[:-1] & 1) > 0) & ((right[1:] & 16) > 0)
+    last = ((left & 3) > 0) & ((right & 16) > 0)
+    last[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = cut
+    begins[: len(last)] |= last
     begins[offsets] = True
     return np.flatnonzero(begins)
 

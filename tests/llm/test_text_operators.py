@@ -79,6 +79,17 @@ def test_packing_fills_sequences_with_the_right_ids(docs):
         assert [zlib.crc32(ids[a : a + n]) for a, n in zip(pieces.start, pieces.length)] == list(pieces.ids_crc32)
 
 
+def test_white_space_is_encoded_as_in_the_whole_text():
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    plain = packing.Tokenizer.from_file(path)
+    texts = ["one\n\ntwo", "one\n\n\n\ntwo", "one \n\t\n(two)  three\n\n", "four  ", "five\r\n\r\nsix \n", "\n\nseven\n\n 8", "", "é\n\né"]
+    raw = [t.encode() for t in texts]
+    ids, at = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_fit_keeps_every_capacity():
     sizes = np.column_stack([np.random.default_rng(3).integers(1, 100, 500), np.ones(500), np.random.default_rng(4).integers(1, 50, 500)]).astype(float)
     capacity = np.array([100.0, 3, 80])
