@@ -77,13 +77,14 @@ def signature_table(docs: DataFrame, size: int = 5) -> DataFrame:
     """``doc_id, copy, bands`` of each document.
 
     ``copy`` is a hash of the whole text, equal for exact copies; ``bands`` is null for a text without words.
-    A shingle's weight grows slowly with its count, so a text and the same text repeated stay alike.
+    Every shingle weighs the same however often it occurs, as in the comparison that decides, so a text and the same
+    text repeated stay alike.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, n, owners, found, counts in word_shingle_sets(batch["text"], size):
-                signatures = dart_signatures(owners, found, counts**0.25, n, BANDS * ROWS)
+            for row, n, owners, found, _ in word_shingle_sets(batch["text"], size):
+                signatures = dart_signatures(owners, found, np.ones(len(found)), n, BANDS * ROWS)
                 keys = pa.array(band_keys(signatures, BANDS).ravel())
                 offsets = np.arange(n + 1, dtype=np.int32) * BANDS
                 bands = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys, mask=pa.array(np.isinf(signatures[:, 0])))

@@ -48,6 +48,12 @@ def test_near_duplicates(docs):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["0", "3", "4", "6", "8", "None"]
 
 
+def test_a_text_and_the_same_text_repeated_are_near_duplicates(spark):
+    texts = [" ".join([words(100 + k // 2, 150)] * (100 if k % 2 else 1)) for k in range(40)]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(40)}
+
+
 def test_dart_signatures_estimate_weighted_jaccard():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(61, 361, dtype=np.uint64)
     weight = lambda x: 1 + (x % 3).astype(float) / 2
