@@ -7,7 +7,9 @@ each coordinate is the text's signature, and two texts agree on a coordinate wit
 equal to their weighted Jaccard similarity. Only about ``k log k`` darts are thrown for a text of any
 length, because a heavier text is watched for a shorter time.
 
-Bands of the signature bring candidates together; an exact comparison of the shingle sets decides.
+Bands of the signature bring candidates together; an exact comparison of the shingle sets decides. Where many
+texts share a band, each meets only a few of them at first. What these links leave apart is then searched by
+the rarest shingles of each text, which finds every similar pair of such a crowd.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from barrelhouse.session import shared_dir
 
 BANDS, ROWS = 24, 5
 
+#: Shingles are counted by their hash in so many slots. Any order of the shingles finds every pair; a good one finds few others.
+SLOTS = 1 << 20
+
 
 def dart_signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n: int, k: int) -> np.ndarray:
     """Arrival time of the earliest dart on each of ``k`` coordinates for texts 0 to ``n - 1``.
@@ -96,8 +101,67 @@ def signature_table(docs: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
+def crowded_texts(signed: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that share a band with more than one other text."""
+    keys = signed.select("doc_id", F.explode("bands").alias("key"))
+    crowds = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 2")
+    return keys.join(crowds, "key").select("doc_id").distinct()
+
+
+def rarest_shingles(texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``doc_id, component, shingle, place, n``: the shingles of each text that a similar one must share one of.
+
+    ``place`` counts from 0 in an order of all shingles, rare ones first, and ``n`` is the number of the text's shingles.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, _, _, found, _ in word_shingle_sets(batch["text"], size):
+                np.add.at(total, found % np.uint64(SLOTS), 1)
+        slots = np.flatnonzero(total)
+        yield pa.record_batch({"slot": pa.array(slots, pa.int64()), "n": pa.array(total[slots])})
+
+    table = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[table["slot"].to_numpy()] = table["n"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, n, owners, found, _ in word_shingle_sets(batch["text"], size):
+                order = np.lexsort((found, often[found % np.uint64(SLOTS)], owners))
+                found, total = found[order], np.bincount(owners, minlength=n)
+                place = np.arange(len(found)) - (np.cumsum(total) - total)[owners]
+                early = place <= (1 - similarity) * total[owners] + 1e-6
+                at = pa.array(row + owners[early])
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"].take(at), "component": batch["component"].take(at), "shingle": pa.array(found[early].view(np.int64)),
+                    "place": pa.array(place[early]), "n": pa.array(total[owners[early]]),
+                })
+
+    return texts.select("doc_id", "component", "text").mapInArrow(pick, "doc_id long, component long, shingle long, place long, n long")
+
+
+def pairs_between_groups(crowd: DataFrame, docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
+    """Pairs ``a, b`` among the texts of ``crowd`` (``doc_id, component``) that may be similar, of different components.
+
+    No similar pair is missed: the first shingle that two such texts share, in one order of all shingles, must leave
+    enough shingles after it in both. For the shorter text that is within its first ninth (at a similarity of 0.8).
+    """
+    texts = docs.where("doc_id is not null").select("doc_id", "text").join(small_side(crowd), "doc_id")
+    rows = rarest_shingles(texts, similarity, size).checkpoint()
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rows = rows.join(small_side(mixed.select("shingle")), "shingle", "left_semi")
+    share = similarity / (1 + similarity)
+    short = rows.where(F.col("place") <= (1 - 2 * share) * F.col("n") + 1e-6).alias("s")
+    left = F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place"))
+    fits = (F.col("s.n") <= F.col("l.n")) & (left >= share * (F.col("s.n") + F.col("l.n")) - 1e-6)
+    both = short.join(rows.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component")) & fits)
+    return both.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
+
+
 def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` to compare: each text with two leaders of every band bucket that it shares.
+    """Pairs ``a, b`` to compare first: each text with two leaders of every band bucket that it shares.
 
     One leader is the text that shares the most buckets of any size, which finds the original among
     its edited copies; the other is drawn by hash and differs from band to band. A bucket of m texts
@@ -153,7 +217,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5) ->
     bound_text_batches(docs.sparkSession)
     signed = signature_table(docs.where("doc_id is not null"), size).checkpoint()
     texts = signed.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    links = similar_pairs(candidate_pairs(texts).checkpoint(), docs, similarity, size)
+    first = connected_components(similar_pairs(candidate_pairs(texts).checkpoint(), docs, similarity, size)).checkpoint()
+    crowd = (
+        crowded_texts(texts).join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    )
+    rest = similar_pairs(pairs_between_groups(crowd, docs, similarity, size).checkpoint(), docs, similarity, size)
+    links = first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest)
     copies = (
         with_least(signed.select(F.col("copy").alias("a"), F.col("doc_id").alias("b")))
         .where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))

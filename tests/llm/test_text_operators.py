@@ -54,6 +54,15 @@ def test_a_text_and_the_same_text_repeated_are_near_duplicates(spark):
     assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(40)}
 
 
+def test_pairs_in_a_crowd_with_a_shared_passage_are_found(spark):
+    passage, texts = words(200, 200), []
+    for k in range(150):
+        own = words(300 + k, 6)
+        texts += [f"{passage} {own} {words(600 + k, 22)}", f"{passage} {own} {words(900 + k, 22)}"]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(300)}
+
+
 def test_dart_signatures_estimate_weighted_jaccard():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(61, 361, dtype=np.uint64)
     weight = lambda x: 1 + (x % 3).astype(float) / 2
