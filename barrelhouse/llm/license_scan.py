@@ -1,12 +1,14 @@
 """Licence notices in documents, found by conditional compression and confirmed word by word.
 
-A block of lines around a licence cue is compressed with each template as a raw zstandard dictionary. The template
-that saves the most explains the block best; it counts only if the wording then differs by very little.
+The words around a licence cue, as far as the longest template reaches, are compressed with each template as a raw
+zstandard dictionary. The template that saves the most explains them best; it counts only if the wording then differs by
+very little. Line breaks play no part, so a notice may be wrapped at any width.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -42,8 +44,8 @@ TEMPLATES = (
     ("all-rights-reserved", "All rights reserved."),
 )
 
-#: Some line of every template has one of these.
-CUES = r"(?i)licen[sc]e|permission|redistribut|rights reserved|free software"
+#: Every template has one of these.
+CUES = r"(?i)licen[sc]e|permission|redistribut|rights\W+reserved|free\W+software"
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -51,72 +53,71 @@ _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 class LicenseMatcher:
     """Finds the templates that a text contains; ``tolerance`` is the share of a template's words that may differ."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, tolerance: float = 0.1, gap: int = 4):
-        self.tolerance, self.gap = tolerance, gap
+    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, tolerance: float = 0.1):
+        self.tolerance = tolerance
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.templates = []
         for name, wording in templates:
             raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             primed = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
             self.templates.append((name, _WORD.findall(wording.lower()), primed))
-
-    def blocks(self, text: str) -> Iterator[tuple[int, list[str]]]:
-        """First line number and lines of each run of lines with cues at most ``gap`` lines apart."""
-        lines = text.split("\n")
-        cues = [k for k, line in enumerate(lines) if _CUE.search(line)]
-        start = 0
-        for k in range(1, len(cues) + 1):
-            if k == len(cues) or cues[k] - cues[k - 1] > self.gap:
-                end = cues[k - 1] + 1
-                while end < min(len(lines), cues[k - 1] + self.gap) and not lines[end - 1].rstrip().endswith((".", ":")):
-                    end += 1  # a wrapped sentence goes on
-                yield cues[start], lines[cues[start] : end]
-                start = k
+        self.reach = int((1 + tolerance) * max(len(wording) for _, wording, _ in self.templates))
 
     def find(self, text: str) -> Iterator[tuple[str, int, float, list[str]]]:
         """Licence, line number, share of the compressed size saved, and differing words, for each notice."""
-        for first, lines in self.blocks(text):
-            words = [(w, first + k) for k, line in enumerate(lines) for w in _WORD.findall(line.lower())]
-            while found := self._best([w for w, _ in words]):
+        spans = list(_WORD.finditer(text))
+        words, starts = [m[0].lower() for m in spans], [m.start() for m in spans]
+        end = line = at = 0
+        for cue in _CUE.finditer(text):
+            k = bisect_right(starts, cue.start()) - 1
+            if k < end:
+                continue  # within the notice before
+            first = max(end, k - self.reach)
+            if found := self._best(words[first : k + self.reach + 1], k - first):
                 name, saved, a, b, differing = found
-                yield name, words[a][1], saved, differing
-                words[a:b] = [("\0", words[a][1])]  # nothing matches across what is already explained
-
-    def _best(self, words: list[str]) -> tuple[str, float, int, int, list[str]] | None:
-        block = " ".join(words).encode()
-        size = len(self.plain.compress(block))
-        ranked = sorted(((1 - len(t[2].compress(block)) / size, k) for k, t in enumerate(self.templates)), reverse=True)
-        for saved, k in ranked:
-            if saved <= 0:
-                break
+                line += text.count("\n", at, starts[first + a])
+                at, end = starts[first + a], first + b
+                yield name, line, saved, differing
+
+    def _best(self, words: list[str], cue: int) -> tuple[str, float, int, int, list[str]] | None:
+        """The template that explains the words best among those that they hold around the word number ``cue``."""
+        ranked = sorted(range(len(self.templates)), key=lambda k: -self._saved(words, k))
+        for k in ranked:
             name, wording, _ = self.templates[k]
-            place = self._align(wording, words)
-            if place:
-                return name, saved, *place
+            if place := self._align(wording, words, cue):
+                return name, self._saved(words[place[0] : place[1]], k), *place
         return None
 
-    def _align(self, wording: list[str], words: list[str]) -> tuple[int, int, list[str]] | None:
-        """Where the words hold the wording, and which words differ; words with digits must be the same."""
-        seed = SequenceMatcher(None, words, wording, autojunk=False).find_longest_match()
+    def _saved(self, words: list[str], template: int) -> float:
+        block = " ".join(words).encode()
+        return 1 - len(self.templates[template][2].compress(block)) / len(self.plain.compress(block))
+
+    def _align(self, wording: list[str], words: list[str], cue: int) -> tuple[int, int, list[str]] | None:
+        """Where the words hold the wording around ``cue``, and which words differ; words with digits must be the same."""
         allowed = int(self.tolerance * len(wording))
-        if seed.size * (allowed + 1) < len(wording) - allowed:
-            return None
-        start = max(0, seed.a - seed.b - allowed)
-        match = SequenceMatcher(None, words[start : seed.a - seed.b + len(wording) + allowed], wording, autojunk=False)
-        same = match.get_matching_blocks()[:-1]
-        a, b = start + same[0].a, start + same[-1].a + same[-1].size
-        kept = {k for m in same for k in range(start + m.a, start + m.a + m.size)}
-        held = {k for m in same for k in range(m.b, m.b + m.size)}
-        differing = [words[k] for k in range(a, b) if k not in kept] + [w for k, w in enumerate(wording) if k not in held]
-        if len(differing) > allowed or any(c.isdigit() for w in differing for c in w):
-            return None
-        return a, b, differing
+        whole, spans = SequenceMatcher(None, words, wording, autojunk=False), [(0, len(words))]
+        while spans:
+            low, high = spans.pop()
+            seed = whole.find_longest_match(low, high, 0, len(wording))
+            if seed.size * (allowed + 1) < len(wording) - allowed:
+                continue
+            start = max(0, seed.a - seed.b - allowed)
+            match = SequenceMatcher(None, words[start : seed.a - seed.b + len(wording) + allowed], wording, autojunk=False)
+            same = match.get_matching_blocks()[:-1]
+            a, b = start + same[0].a, start + same[-1].a + same[-1].size
+            kept = {k for m in same for k in range(start + m.a, start + m.a + m.size)}
+            held = {k for m in same for k in range(m.b, m.b + m.size)}
+            differing = [words[k] for k in range(a, b) if k not in kept] + [w for k, w in enumerate(wording) if k not in held]
+            if a <= cue < b and len(differing) <= allowed and not any(c.isdigit() for w in differing for c in w):
+                return a, b, differing
+            spans += [(low, seed.a), (seed.a + seed.size, high)]
+        return None
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, tolerance: float = 0.1) -> DataFrame:
     """A row for each licence notice: ``doc_id, license, line, saved, differences``.
 
-    ``line`` counts from 0, ``saved`` is the share of the block's compressed size that the template explains, and
+    ``line`` counts from 0, ``saved`` is the share of the notice's compressed size that the template explains, and
     ``differences`` are the words that differ from it. Texts without a notice, null or empty, give no row; repeated rows
     give theirs again.
     """

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -147,6 +148,16 @@ def test_licences_need_the_exact_version(spark):
     assert sorted((r.doc_id, r.license, r.line) for r in found) == [(0, "MIT", 1), (5, "CC-BY-4.0", 0), (5, "all-rights-reserved", 0)]
 
 
+def test_licences_are_found_however_they_are_wrapped():
+    matcher = license_scan.LicenseMatcher()
+    for name, wording in license_scan.TEMPLATES:
+        for width in (20, 30, 50, 200):
+            text = f"{words(7, 90)}\n\n# " + "\n# ".join(textwrap.wrap(wording, width, break_on_hyphens=False)) + f"\n\n{words(8, 90)}"
+            assert [(f[0], f[1], f[3]) for f in matcher.find(text)] == [(name, 2, [])], (name, width)
+    every = "\n".join(wording for _, wording in license_scan.TEMPLATES)
+    assert [(f[0], f[1]) for f in matcher.find(every)] == [(name, k) for k, (name, _) in enumerate(license_scan.TEMPLATES)]
+
+
 def test_rule_counts_match_brute_force(docs):
     found = {r.doc_id: r for r in perplexity_rules.perplexity_rules(docs).collect()}
     word = re.compile(r"[^\x20\x09-\x0D]+")
