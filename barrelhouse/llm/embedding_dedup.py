@@ -75,7 +75,7 @@ def _unit(column: pa.Array, dims: int) -> np.ndarray:
     return x / np.sqrt((x**2).sum(axis=1))[:, None]
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20_000, cell_rows: int = 1000, certainty: float = 4.5) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20_000, cell_rows: int = 1000) -> DataFrame:
     """Link vectors (``vec_id, embedding, label``) of one label whose cosine is at least ``cosine``.
 
     Returns a row for each vector: ``vec_id, n_links, component_id, kept``. Vectors that are null or zero, hold
@@ -83,7 +83,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20
     compared once and counted as often as they occur.
 
     Centres and code words are fitted on ``sample_rows`` vectors, every vector is indexed. A query visits each list
-    whose border is nearer than ``certainty`` standard deviations of a linked vector's offset across it.
+    whose border is no farther than a linked vector can be, so no link is missed.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -104,7 +104,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20
     cells = int(min(1024, max(1, n // (cell_rows * labels) * 4)))
     quantiser = fit_quantiser(_unit(sample, dims), cells)
     reach = np.sqrt(2 - 2 * cosine)
-    margin = min(reach, certainty * reach / np.sqrt(dims))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = quantiser.centres
@@ -115,7 +114,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20
             home = far.argmin(axis=1)
             border = (far - far.min(axis=1)[:, None]) / np.maximum(2 * between[home], 1e-12)
             codes, error = quantiser.code(unit, home)
-            row, cell = np.nonzero(border <= margin)
+            row, cell = np.nonzero(border <= reach + 1e-9)
             for stored, at, cell in ((True, np.arange(len(unit)), home), (False, row, cell)):
                 at = pa.array(at)
                 yield pa.record_batch({

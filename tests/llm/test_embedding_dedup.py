@@ -22,6 +22,15 @@ def test_links_match_brute_force(spark):
     assert all((found.n_links[k], found.component_id[k], found.kept[k]) == (0, k, True) for k, *_ in odd)
 
 
+def test_links_that_differ_in_one_direction_only(spark):
+    angle = np.linspace(0, 2 * np.pi, 200, endpoint=False)
+    x = np.zeros((200, 64))
+    x[:, 0], x[:, 1] = np.cos(angle), np.sin(angle)
+    rows = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = near_vectors(rows, cell_rows=50).toPandas().set_index("vec_id").sort_index()
+    assert (found.n_links == (x @ x.T >= 0.93).sum(axis=1) - 1).all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (1, 0)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
