@@ -126,7 +126,11 @@ class PrefixEncoder:
         self.split = regex.compile(SPLIT)
         self.added = regex.compile("|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True))) if added else None
         self.added_ids = {text: (number,) for text, number in added.items()}
-        self._index(list(ids.values()))
+        formed = {k for k in ids.values() if self.halves[k] == (k, k)}  # a token that merging never leaves is of no use
+        for (left, right), whole in self.merged.items():
+            if left in formed and right in formed and self.may_follow(left, right, whole):
+                formed.add(whole)
+        self._index(list(formed))
         for text, number in added.items():
             self.pieces[number] = text.encode()
 
@@ -143,14 +147,13 @@ class PrefixEncoder:
             if state in own:
                 self.shorter[own[state]] = inherited
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of both tokens in order of rank leaves just these two.
+    def may_follow(self, left: int, right: int, limit: int = 1 << 62) -> bool:
+        """Whether merging the bytes of both tokens leaves just these two, by merges into tokens below ``limit``.
 
         Takes the tokens apart again, latest merge first. They fail if at some time a pair across their border would have
         merged before what was then still to be merged inside them.
         """
         merged, halves = self.merged, self.halves
-        limit = len(self.pieces)
         while True:
             if merged.get((left, right), limit) < limit:
                 return False
