@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -15,3 +20,14 @@ def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
     """
     if _ROWS not in spark.conf.getAll:
         spark.conf.set(_ROWS, str(rows))
+
+
+def text_runs(batches: Iterator[pa.RecordBatch], most: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Whole rows with about ``most`` bytes of text; a longer text comes alone."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
+        row = 0
+        while row < len(batch):
+            end = max(row + 1, int(np.searchsorted(size, (size[row - 1] if row else 0) + most, "right")))
+            yield batch[row:end]
+            row = end

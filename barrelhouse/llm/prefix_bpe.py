@@ -11,14 +11,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from barrelhouse.llm.batches import bound_text_batches
+from barrelhouse.llm.batches import bound_text_batches, text_runs
 
 #: How a byte-level tokenizer splits text before it merges anything.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,11 +122,11 @@ class PrefixEncoder:
         if list(self.merged.values()) != sorted(set(self.merged.values())):
             raise ValueError("token ids must follow the order of the merges")
         self.most = most
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.split = regex.compile(SPLIT)
+        self.pairs: dict[int, bool] = {}
+        self.splitter = regex.compile(SPLIT)
         self.added = regex.compile("|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True))) if added else None
         self.added_ids = {text: (number,) for text, number in added.items()}
+        self.words: dict[str, tuple[int, ...]] = dict(self.added_ids)
         formed = {k for k in ids.values() if self.halves[k] == (k, k)}  # a token that merging never leaves is of no use
         for (left, right), whole in self.merged.items():
             if left in formed and right in formed and self.may_follow(left, right, whole):
@@ -133,6 +134,8 @@ class PrefixEncoder:
         self._index(list(formed))
         for text, number in added.items():
             self.pieces[number] = text.encode()
+        self.sizes = [len(piece) for piece in self.pieces]
+        self.decimals = [str(k) for k in range(len(self.pieces))]
 
     def _index(self, tokens: list[int]) -> None:
         """Note the longest token that ends at each state, and the next shorter one that ends where a token does."""
@@ -170,56 +173,65 @@ class PrefixEncoder:
                     if left == limit:
                         return True
 
-    def encode_word(self, word: bytes) -> tuple[int, ...]:
-        """Ids of bytes that the tokenizer does not split before merging."""
-        step, link, length, pieces, pairs = self.step, self.link, self.length, self.pieces, self.pairs
-        state = size = 0
-        last: list[int] = []  # the token that ends each prefix
-        for end, byte in enumerate(word, 1):
-            while (following := step.get(state << 8 | byte)) is None:
-                state = link[state]
-                size = length[state]
-            state, size = following, size + 1
-            token = self.longest[state if size == length[state] else link[state]]
-            while (begin := end - len(pieces[token])) > 0:
-                pair = last[begin - 1], token
-                fits = pairs.get(pair)
-                if fits is None:
-                    if len(pairs) >= self.most:
-                        pairs.clear()
-                    fits = pairs[pair] = self.may_follow(*pair)
-                if fits:
+    def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[int, ...]]:
+        """Ids of each word; the tokenizer must not split it before merging.
+
+        What is known of a prefix serves the next word as far as it begins alike, so sorted words are fastest.
+        """
+        step, link, length, longest, shorter, sizes, pairs = self.step, self.link, self.length, self.longest, self.shorter, self.sizes, self.pairs
+        last, places, before = [0], [(0, 0)], b""  # for each prefix: the token that ends it; automaton state and match length
+        for word in words:
+            end = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
                     break
-                token = self.shorter[token]
-            last.append(token)
-        ids, end = [], len(word)
-        while end > 0:
-            ids.append(last[end - 1])
-            end -= len(pieces[ids[-1]])
-        return tuple(reversed(ids))
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text."""
+                end += 1
+            del last[end + 1 :], places[end + 1 :]
+            state, size = places[end]
+            for byte in word[end:]:
+                end += 1
+                while (following := step.get(state << 8 | byte)) is None:
+                    state = link[state]
+                    size = length[state]
+                state, size = following, size + 1
+                token = longest[state if size == length[state] else link[state]]
+                while (begin := end - sizes[token]) > 0:
+                    pair = last[begin] << 24 | token
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        if len(pairs) >= self.most:
+                            pairs.clear()
+                        fits = pairs[pair] = self.may_follow(last[begin], token)
+                    if fits:
+                        break
+                    token = shorter[token]
+                last.append(token), places.append((state, size))
+            ids = []
+            while end > 0:
+                ids.append(last[end])
+                end -= sizes[last[end]]
+            yield tuple(reversed(ids))
+            before = word
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts."""
         if len(self.words) > self.most:
-            self.words.clear()
-        ids: list[int] = []
-        begin = 0
-        for found in self.added.finditer(text) if self.added else ():
-            ids += self._plain(text[begin : found.start()])
-            ids += self.added_ids[found.group()]
+            self.words = dict(self.added_ids)
+        known, split = self.words, [self._split(text) for text in texts]
+        new = sorted(word.encode() for word in set(chain.from_iterable(split)) if word not in known)
+        known.update(zip((word.decode() for word in new), self.encode_words(new), strict=True))
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text and the added tokens in it, which no word can equal."""
+        if not self.added:
+            return self.splitter.findall(text)
+        words, begin = [], 0
+        for found in self.added.finditer(text):
+            words += self.splitter.findall(text[begin : found.start()])
+            words.append(found.group())
             begin = found.end()
-        ids += self._plain(text[begin:])
-        return ids
-
-    def _plain(self, text: str) -> list[int]:
-        ids: list[int] = []
-        words = self.words
-        for word in self.split.findall(text):
-            known = words.get(word)
-            if known is None:
-                known = words[word] = self.encode_word(word.encode())
-            ids += known
-        return ids
+        return words + self.splitter.findall(text[begin:])
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for; bytes that are no text become U+FFFD."""
@@ -244,11 +256,10 @@ def _map_texts(docs: DataFrame, tokenizer_path: str, columns: str, describe: Cal
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
-        for batch in batches:
-            for part in (batch[k : k + 100] for k in range(0, len(batch), 100)):
-                rows = [describe(encoder, encoder.encode(text.as_py() or "")) for text in part["text"]]
-                values = [pa.array(own, kind) for own, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.record_batch([part["doc_id"], *values], names=["doc_id", *names])
+        for batch in text_runs(batches, 1 << 22):
+            rows = [describe(encoder, ids) for ids in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
+            values = [pa.array(own, kind) for own, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.record_batch([batch["doc_id"], *values], names=["doc_id", *names])
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
@@ -282,7 +293,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def digest(encoder: PrefixEncoder, ids: list[int]) -> tuple[int, str, str]:
-        told = ",".join(map(str, ids)).encode()
+        told = ",".join(map(encoder.decimals.__getitem__, ids)).encode()
         return len(ids), hashlib.sha256(told).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
     return _map_texts(docs, tokenizer_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)

@@ -24,15 +24,14 @@ def encoder():
 
 
 def test_every_token_is_its_own_encoding(encoder):
-    assert all(encoder.encode_word(piece) == (k,) for k, piece in enumerate(encoder.pieces[:50256]))
+    assert list(encoder.encode_words(encoder.pieces[:50256])) == [(k,) for k in range(50256)]
 
 
 def test_random_text_matches_the_library(encoder):
     library = Tokenizer.from_file(PATH)
     chance = random.Random(3)
     texts = [t or "" for t in TEXTS] + ["".join(chance.choice("ab the\n'é中<|>endoftx0") for _ in range(150)) for _ in range(400)]
-    for text in texts:
-        ids = encoder.encode(text)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert encoder.decode(ids) == text == library.decode(ids, skip_special_tokens=False)
 
@@ -50,7 +49,7 @@ def test_tiny_vocabulary_matches_plain_merging():
         while ranked := [(merges.index(p), k) for k, p in enumerate(zip(plain, plain[1:], strict=False)) if p in merges]:
             _, k = min(ranked)
             plain[k : k + 2] = ["".join(plain[k : k + 2])]
-        assert encoder.encode(word) == [vocab[p] for p in plain]
+        assert encoder.encode([word]) == [[vocab[p] for p in plain]]
 
 
 def test_documents(spark):
