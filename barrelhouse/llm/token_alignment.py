@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,13 +20,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from barrelhouse.llm.batches import bound_text_batches
+from barrelhouse.llm.batches import bound_text_batches, text_runs
 from barrelhouse.llm.prefix_bpe import byte_names
 from barrelhouse.session import new_work_dir
 
@@ -33,6 +33,8 @@ from barrelhouse.session import new_work_dir
 STRETCH = 512
 #: Groups with more links than this count equal ones together before they are written out.
 WIDE = 4096
+#: Both tokenizers begin a token at a space after a visible character, whatever stands around it.
+UNIT_BORDER = re.compile(r"(?<=\S)(?= )")
 
 
 def split_places(ends_a: np.ndarray, ends_b: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -106,9 +108,12 @@ class Aligned:
 
 
 class Aligner:
-    """Encodes with both tokenizers: A is the text of a byte-level tokenizer file, B a sentencepiece model."""
+    """Encodes with both tokenizers: A is the text of a byte-level tokenizer file, B a sentencepiece model.
 
-    def __init__(self, a: str, b: bytes):
+    Texts are encoded in units that begin with a space. The ids of about ``most`` units are remembered.
+    """
+
+    def __init__(self, a: str, b: bytes, most: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         self.a = Tokenizer.from_str(a)
         self.a.encode_special_tokens = True
@@ -118,6 +123,10 @@ class Aligner:
         self.bytes_a = [bytes(names[c] for c in vocab.get(k, "")) for k in range(max(vocab) + 1)]
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("pieces of the sentencepiece model must not run on over a space")
+        self.most = most
+        self._forget()
         self.size_a, self.size_b = (np.array([len(p) for p in own]) for own in (self.bytes_a, self.bytes_b))
         # How an id is written inside a group and at the end of its side: A inside, A last, B inside, B last.
         self.told = np.array([b"%d%b" % (k, mark) for own, marks in ((self.bytes_a, b",|"), (self.bytes_b, b",;"))
@@ -125,20 +134,47 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> Aligned:
         """A text without tokens is null, empty, or one that a tokenizer does not give back byte by byte."""
-        texts = [t or "" for t in texts]
-        ids_a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        ids_b = self.b.encode(texts, num_threads=1)
-        good = []
-        for k, text in enumerate(texts):
-            whole = f" {text}".encode()
-            if text and b"".join(map(self.bytes_a.__getitem__, ids_a[k])) == whole == b"".join(map(self.bytes_b.__getitem__, ids_b[k])):
-                good.append(k)
+        units = [UNIT_BORDER.split(f" {t}") if t else [] for t in texts]
+        if len(self.known) > self.most:
+            self._forget()
+        self._learn([u for u in set(chain.from_iterable(units)) if u not in self.known])
+        ends = np.cumsum([0, *map(len, units)])
+        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(units)), np.int64, ends[-1])
+        wrong = np.append(0, np.cumsum(~self.same[places]))[ends]
+        good = np.flatnonzero((np.diff(ends) > 0) & (np.diff(wrong) == 0))
+        text = np.repeat(np.arange(len(units)), np.diff(ends))
+        kept = np.isin(text, good)
+        text, places = text[kept], places[kept]
         flat, first = [], []
-        for ids in (ids_a, ids_b):
-            first.append(np.cumsum([0, *(len(ids[k]) for k in good)]))
-            flat.append(np.fromiter(chain.from_iterable(ids[k] for k in good), np.int64, first[-1][-1]))
+        for pool, begin in zip(self.pools, self.begins, strict=True):
+            size = begin[places + 1] - begin[places]
+            stop = np.cumsum(size)
+            flat.append(pool[np.arange(size.sum()) + np.repeat(begin[places] - (stop - size), size)])
+            first.append(np.append(0, stop)[np.searchsorted(text, np.append(good, len(units)))])
         after = lockstep(np.cumsum(self.size_a[flat[0]]), np.cumsum(self.size_b[flat[1]]), first[0][:-1])
-        return Aligned(np.array(good, np.int64), *flat, *first, *after)
+        return Aligned(good, *flat, *first, *after)
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.same = np.empty(0, bool)  # whether both tokenizers give a unit back byte by byte
+        self.pools = [np.empty(0, np.int64)] * 2  # ids of all units, by A and by B, and where each unit begins in them
+        self.begins = [np.zeros(1, np.int64)] * 2
+
+    def _learn(self, units: list[str]) -> None:
+        """Encode units that are not known yet."""
+        if not units:
+            return
+        ids_a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
+        ids_b = self.b.encode([u[1:] for u in units], num_threads=1)  # it puts a space in front itself
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
+        told = [u.encode() for u in units]
+        same = np.ones(len(units), bool)
+        for side, (ids, names) in enumerate(((ids_a, self.bytes_a), (ids_b, self.bytes_b))):
+            same &= [b"".join(map(names.__getitem__, own)) == whole for own, whole in zip(ids, told, strict=True)]
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.pools[side] = np.append(self.pools[side], np.fromiter(chain.from_iterable(ids), np.int64, size.sum()))
+            self.begins[side] = np.append(self.begins[side], self.begins[side][-1] + np.cumsum(size))
+        self.same = np.append(self.same, same)
 
     def digests(self, x: Aligned) -> list[str]:
         """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
@@ -164,17 +200,6 @@ def _read(a_path: str, b_path: str) -> tuple[str, bytes]:
         return a.read(), b.read()
 
 
-def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Whole rows with about ``most`` bytes of text; a longer text comes alone."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
-        row = 0
-        while row < len(batch):
-            end = max(row + 1, int(np.searchsorted(size, (size[row - 1] if row else 0) + most, "right")))
-            yield batch[row:end]
-            row = end
-
-
 def token_groups(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """``doc_id, a_ids, b_ids, a_ends, b_ends``: both encodings, and where each group ends in either.
 
@@ -185,7 +210,7 @@ def token_groups(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = aligner_of(*files)
-        for batch in _runs(batches, 1 << 20):
+        for batch in text_runs(batches, 1 << 20):
             x = aligner.align(batch["text"].to_pylist())
             at = np.searchsorted(x.texts, np.arange(len(batch) + 1))
             lists = {}
@@ -259,7 +284,7 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str, block_bytes: int
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(aligner_of(*files))
-        for batch in _runs(batches, 1 << 20):
+        for batch in text_runs(batches, 1 << 20):
             block.add(batch)
             if block.bytes >= block_bytes:
                 yield block.row()
