@@ -33,7 +33,7 @@ def read_invoice_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.schema(schemas.RAW_INVOICES).parquet(landing)
 
 
-def _finish(query: StreamingQuery) -> StreamingQuery:
+def finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -52,7 +52,7 @@ def incremental_sales_load(spark: SparkSession, landing: str, output: str, check
     staged = type_sales_lines(lines.select(*schemas.RAW_SALES_TEXT.fieldNames()))
     query = (staged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(output))
-    return _finish(query)
+    return finish(query)
 
 
 def daily_county_volume(lines: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_daily_county_volume(spark: SparkSession, landing: str, output_root: s
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(write_snapshot)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _finish(query)
+    finish(query)
     return warehouse.read(table)
 
 
@@ -122,7 +122,7 @@ def stream_dedupe_invoice_lines(spark: SparkSession, landing: str, output: str,
     firsts = first_delivered_lines(read_invoice_stream(spark, landing, "parquet", max_files_per_trigger))
     query = (firsts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
-    _finish(query)
+    finish(query)
     return spark.read.parquet(output)
 
 
@@ -146,7 +146,7 @@ def stream_late_line_quarantine(spark: SparkSession, landing: str, quarantine: s
         .trigger(availableNow=True).start(staging),
     ]
     for q in queries:
-        _finish(q)
+        finish(q)
     return spark.read.parquet(quarantine)
 
 
@@ -175,5 +175,5 @@ def stream_store_revenue_watermark(spark: SparkSession, landing: str, output: st
                                     window, lateness)
     query = (windows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
-    _finish(query)
+    finish(query)
     return spark.read.parquet(output)

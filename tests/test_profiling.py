@@ -1,10 +1,13 @@
+import datetime as dt
 import math
+import re
 
 import pandas as pd
 import pytest
 
 from barrelhouse.operators import quality
 from barrelhouse.plans import profiling
+from barrelhouse.sources.csv import scan_csv_inferred
 from tests.oracle import assert_matches_sql
 
 RUNNERS = {
@@ -54,7 +57,7 @@ def _brute_describe(pdf: pd.DataFrame, column: str, numeric_text: bool):
     values = pdf[column].dropna()
     if numeric_text:
         stripped = values.astype(str).str.strip(" ")
-        nums = pd.to_numeric(stripped.where(stripped.str.fullmatch(quality.DECIMAL_TEXT)), errors="coerce").dropna()
+        nums = pd.to_numeric(stripped.where(stripped.str.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", flags=re.ASCII)), errors="coerce").dropna()
     else:
         nums = values.astype(float)
     mean = nums.mean() if len(nums) else None
@@ -108,3 +111,18 @@ def test_copy_keys_give_the_full_row_answer(spark, odd_dir):
     full = sorted(map(tuple, deliveries.daily_delivery_summary(invoices, lines_are_copies=False).collect()))
     keyed = sorted(map(tuple, deliveries.daily_delivery_summary(invoices).collect()))
     assert full == keyed
+
+
+def test_preview_rows_shows_the_first_rows(spark):
+    rows = spark.createDataFrame([(k, "a") for k in range(9)], "x int, y string").coalesce(1)
+    assert [tuple(r) for r in quality.preview_rows(rows, 3).collect()] == [(0, "a"), (1, "a"), (2, "a")]
+    assert quality.preview_rows(rows.limit(0), 3).count() == 0
+
+
+def test_inferred_csv_guesses_types_by_name(spark, tmp_root):
+    # Made-up file with a quoted line break, an empty field and columns in their own order.
+    with open(f"{tmp_root}/stores.csv", "w", encoding="utf-8") as file:
+        file.write('Name,Opened,Litres,Number\n"Ann\nsecond line",2017-01-02,1.5,7\n"Quote ""x""",,2,\n')
+    found = scan_csv_inferred(spark, f"{tmp_root}/stores.csv")
+    assert dict(found.dtypes) == {"Name": "string", "Opened": "date", "Litres": "double", "Number": "int"}
+    assert [tuple(r) for r in found.collect()] == [("Ann\nsecond line", dt.date(2017, 1, 2), 1.5, 7), ('Quote "x"', None, 2.0, None)]

@@ -4,11 +4,13 @@ import os
 import shutil
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from barrelhouse import schemas
+from barrelhouse.sources import Warehouse
 from barrelhouse.sources.csv import write_csv
-from barrelhouse.streaming import jobs
+from barrelhouse.streaming import dashboard, jobs
 
 
 def _line(num, date, received, county="Polk", bottles=1, store=1, sale="$10.00"):
@@ -133,3 +135,38 @@ def test_daily_refresh_stages_new_files_once(spark, tmp_root, sf0001):
     second = {r.table_name: r.row_count for r in refresh.daily_refresh(wh, landing, sources, ck).collect()}
     assert second["staging_liquor_sales"] == 5 and second["sales_fact"] == 5
     assert sorted(r.sales_id for r in wh.read("sales_fact").collect()) == list(range(5))
+
+
+def _totals(rows):
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_dashboard_takes_back_what_was_corrected(spark, tmp_root):
+    # Invented deliveries: a line moves to another month and county, a late older version, and a repeat in a later file.
+    hour = dt.timedelta(hours=1)
+    a1, a2 = _line("INV-1", "01/02/2017", T0), _line("INV-1", "02/01/2017", T0 + 2 * hour, county="Linn", bottles=3, sale="$7.50")
+    b1, b2 = _line("INV-2", "01/05/2017", T0 + hour, county=None), _line("INV-2", "01/05/2017", T0 + 3 * hour, bottles=5)
+    final = dashboard.dashboard_totals(_all(spark, [a2, b2]))
+    orders = [[[a1, a1, b1], [a2], [b2, a1]], [[b2], [a2, b1], [a1], [b2]], [[a1, a2, b1, b2]]]
+    for n, batches in enumerate(orders):
+        landing, out, ck = f"{tmp_root}/in{n}", f"{tmp_root}/out{n}", f"{tmp_root}/ck{n}"
+        for k, rows in enumerate(batches):
+            _deliver(spark, landing, f"d{k}", rows, 1_000 * (k + 1))
+            if k != 1:  # the second and third delivery come in one run
+                found = dashboard.stream_dashboard_totals(spark, landing, out, ck, max_files_per_trigger=1)
+        assert _totals(found) == _totals(final)
+
+
+def test_dashboard_adds_a_repeated_batch_once(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    changes = dashboard.line_changes(_all(spark, BATCH1))
+    for batch_id in (0, 0, 1, 1):
+        dashboard.add_to_totals(wh, changes, batch_id, "t")
+    found = {(r.dimension, r.value): r.lines for r in dashboard.read_totals(wh, "t").where("dimension in ('all', 'county_name')").collect()}
+    assert found == {("all", None): 4, ("county_name", "Polk"): 2, ("county_name", None): 2}
+
+
+def test_dashboard_fails_on_malformed_money(spark, tmp_root):
+    _deliver(spark, f"{tmp_root}/in", "d", [_line("INV-1", "01/02/2017", T0, sale="10.00")], 1_000)
+    with pytest.raises(Exception, match="invalid money text"):
+        dashboard.stream_dashboard_totals(spark, f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/ck")
