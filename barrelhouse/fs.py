@@ -55,3 +55,31 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see with all of its content or not at all."""
+    draft = f"{path}.draft"
+    fs, jpath = _fs_and_path(spark, draft)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files below a folder and the sum of their bytes, from the file system's own records."""
+    fs, jpath = _fs_and_path(spark, path)
+    summary = fs.getContentSummary(jpath)
+    return summary.getFileCount(), summary.getLength()

@@ -11,7 +11,7 @@ Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.functions import parse_money, per_capita, safe_ratio
@@ -19,6 +19,7 @@ from barrelhouse.operators.joins import join_small
 from barrelhouse.operators.stats import line_fit, pearson
 from barrelhouse.plans import staging
 from barrelhouse.plans.consumption import litres, per_capita_by_county, sale_date
+from barrelhouse.plans.deliveries import latest_per_invoice
 from barrelhouse.plans.star import build_county_census_dim
 from barrelhouse.sources import read_raw
 
@@ -149,46 +150,91 @@ def county_factor_regression(invoices: DataFrame, county_dim: DataFrame,
     return spark.createDataFrame(list(zip(terms, coefficients)), "term string, coefficient double")
 
 
+def _month_index(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def _last_month(invoices: DataFrame) -> int | None:
+    """The latest sale month, counted in months; the only value of a forecast that the driver reads."""
+    return invoices.agg(F.max(_month_index(sale_date()))).first()[0]
+
+
+def _forecast_months(invoices: DataFrame, last: int, targets: list[tuple[int, int]], season_weight: float) -> DataFrame:
+    """``county_name, t, forecast, actual, naive`` for each county and target ``(t, cut)``: month ``t`` foreseen from those before ``cut``.
+
+    Model: the county's mean monthly litres (months without sales count as 0) times a damped seasonal index,
+    ``1 + season_weight * (calendar-month mean / overall mean - 1)``. Monthly county series here are mostly level plus noise; in
+    backtests on held-out months a fitted trend or a full seasonal index did worse than this damped form. All targets come
+    from one grouping of the monthly totals.
+    """
+    monthly = invoices.groupBy("county_name", _month_index(sale_date()).alias("t")).agg(F.sum("volume_sold_ltr").alias("v"))
+    # Every month from a county's first sale to the end of the data; gaps count as zero.
+    gaps = monthly.groupBy("county_name").agg(F.min("t").alias("t0")).select(
+        "county_name", F.explode(F.sequence("t0", F.lit(last))).alias("t"), F.lit(0).alias("v"))
+    filled = monthly.unionByName(gaps).groupBy("county_name", "t").agg(F.sum("v").cast("decimal(22,2)").alias("v"))
+    asked = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(cut).alias("cut")) for t, cut in targets])
+    target, cut, t = F.col("target"), F.col("cut"), F.col("t")
+    v = F.when(t < cut, F.col("v").cast("double"))
+    # The season compares months with the whole history; the forecast starts from recent months, each
+    # weighing half as much as the one a year later, so that it follows a county that grows or shrinks.
+    weight = F.when(t < cut, F.pow(F.lit(0.5), (cut - t) / 12))
+    level = F.sum(v * weight) / F.sum(weight)
+    season = 1 + F.lit(season_weight) * (safe_ratio(F.avg(F.when(t % 12 == target % 12, v)), F.avg(v)) - 1)
+    forecast = F.greatest(F.lit(0.0), F.coalesce(level * F.coalesce(season, F.lit(1.0)), F.lit(0.0)))
+    sold = [F.sum(F.when(t == target - back, F.col("v")).otherwise(0)).cast("decimal(22,2)").alias(name) for name, back in (("actual", 0), ("naive", 12))]
+    return (filled.select("*", F.inline(asked)).groupBy("county_name", "target", "cut")
+            .agg(forecast.alias("forecast"), *sold).select("county_name", target.alias("t"), "forecast", "actual", "naive"))
+
+
 def monthly_volume_forecast(invoices: DataFrame, horizon: int = 6,
                             season_weight: float = 0.25) -> DataFrame:
-    """Per county, litres forecast for the ``horizon`` months after the data ends.
-
-    Model: the county's mean monthly litres (months without sales count as 0) times a
-    damped seasonal index, ``1 + season_weight * (calendar-month mean / overall mean - 1)``.
-    Monthly county series here are mostly level plus noise; in backtests on held-out
-    months a fitted trend or a full seasonal index did worse than this damped form.
-    Everything runs per county as aggregations; only the last month of the data is read
-    back to the driver.
-    """
-    d = sale_date()
-    month_index = (F.year(d) * 12 + F.month(d) - 1).alias("t")
-    monthly = (invoices.where(F.col("county_name").isNotNull())
-               .groupBy("county_name", month_index).agg(F.sum("volume_sold_ltr").cast("double").alias("v")))
-    spans = monthly.groupBy("county_name").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    last = invoices.agg(F.max(F.year(d) * 12 + F.month(d) - 1).alias("t")).first()["t"]
+    """Per county, litres forecast for the ``horizon`` months after the data ends."""
+    last = _last_month(invoices)
     if last is None:
         return invoices.sparkSession.createDataFrame(
             [], "county_name string, year int, month int, volume_liters_forecast double")
-    # Every month from a county's first sale to the end of the data; gaps count as zero.
-    months = spans.select("county_name", F.explode(F.sequence("t0", F.lit(last))).alias("t"))
-    filled = months.join(monthly, ["county_name", "t"], "left").fillna(0.0, ["v"])
-    # The season compares months with the whole history; the forecast starts from recent months, each
-    # weighing half as much as the one a year later, so that it follows a county that grows or shrinks.
-    weight = F.pow(F.lit(0.5), (F.lit(last) - F.col("t")) / 12)
-    recent = filled.groupBy("county_name").agg((F.sum(F.col("v") * weight) / F.sum(weight)).alias("level"))
-    level = filled.groupBy("county_name").agg(F.avg("v").alias("level"))
-    by_month = filled.groupBy("county_name", (F.col("t") % 12 + 1).alias("month")).agg(
-        F.avg("v").alias("month_mean"))
-    seasonal = by_month.join(level, "county_name").select(
-        "county_name", "month",
-        (F.lit(1.0) + F.lit(season_weight) * (safe_ratio("month_mean", "level") - 1)).alias("season"))
-    future = recent.select("county_name", "level",
-                          F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t"))
-    future = future.withColumn("month", (F.col("t") % 12 + 1).cast("int"))
-    out = future.join(seasonal, ["county_name", "month"], "left")
-    value = F.greatest(F.lit(0.0), F.col("level") * F.coalesce(F.col("season"), F.lit(1.0)))
-    return out.select("county_name", F.floor(F.col("t") / 12).cast("int").alias("year"), "month",
-                      value.alias("volume_liters_forecast"))
+    found = _forecast_months(invoices.where(F.col("county_name").isNotNull()), last,
+                             [(last + k, last + 1) for k in range(1, horizon + 1)], season_weight)
+    return found.select("county_name", F.floor(F.col("t") / 12).cast("int").alias("year"), (F.col("t") % 12 + 1).cast("int").alias("month"),
+                        F.col("forecast").alias("volume_liters_forecast"))
+
+
+def forecast_backtest(invoices: DataFrame, months: int = 12, season_weight: float = 0.25) -> DataFrame:
+    """The monthly forecast for each of the last ``months`` months, made from earlier sales only, beside what was sold.
+
+    ``naive_liters`` repeats the same month of the year before. A county without earlier sales is forecast to sell nothing, and lines
+    without a county are a group of their own.
+    """
+    last = _last_month(invoices)
+    if last is None:
+        return invoices.sparkSession.createDataFrame(
+            [], "county_name string, month date, actual_liters decimal(22,2), naive_liters decimal(22,2), forecast_liters double")
+    found = _forecast_months(invoices, last, [(t, t) for t in range(last - months + 1, last + 1)], season_weight)
+    return found.select("county_name", F.make_date(F.floor(F.col("t") / 12).cast("int"), F.col("t") % 12 + 1, F.lit(1)).alias("month"),
+                        F.col("actual").alias("actual_liters"), F.col("naive").alias("naive_liters"), F.col("forecast").alias("forecast_liters"))
+
+
+def price_elasticity_by_category(current_lines: DataFrame) -> DataFrame:
+    """How bottles sold respond to the retail price, per item and per liquor category.
+
+    The elasticity is the slope of the line through an item's months, with the logarithm of its mean price against that of its
+    bottles sold. A category adds up its items' centred sums, so items of different price levels do not mix. Null where no
+    price changed. ``current_lines`` has each invoice line once. Spark's moments merge stably, so no second pass is needed.
+    """
+    price = parse_money("state_bottle_retail")
+    monthly = current_lines.groupBy("item_num", F.trunc(sale_date(), "month").alias("month")).agg(
+        F.sum("bottle_sold").alias("bottles"), F.sum(price * F.col("bottle_sold")).alias("spent"), F.min(F.upper("category_name")).alias("category_name"))
+    # Whole cents, so that equal mean prices are equal numbers.
+    mean_price = (F.col("spent") * 100).cast("bigint").cast("double") / F.col("bottles").cast("double")
+    point = (F.col("bottles") > 0) & (F.col("spent") > 0)
+    points = monthly.select("item_num", "category_name", F.when(point, mean_price).alias("p"), F.when(point, F.log(F.col("bottles").cast("double"))).alias("y"))
+    x, varied = F.log("p"), F.min("p") != F.max("p")
+    items = points.groupBy("item_num").agg(
+        F.min("category_name").alias("category_name"), F.count("p").alias("months"),
+        F.when(varied, F.covar_pop(x, F.col("y")) * F.count("p")).alias("sxy"), F.when(varied, F.var_pop(x) * F.count("p")).alias("sxx")).where("months > 0")
+    categories = items.groupBy("category_name").agg(*[F.sum(c).alias(c) for c in ("months", "sxy", "sxx")])
+    both = items.unionByName(categories, allowMissingColumns=True)
+    return both.select("category_name", "item_num", "months", (F.col("sxy") / F.col("sxx")).alias("elasticity"))
 
 
 def county_consumption_clusters(invoices: DataFrame, county_dim: DataFrame, k: int = 4,
@@ -277,6 +323,15 @@ def run_monthly_volume_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return monthly_volume_forecast(_invoices(spark, raw_dir))
 
 
+def run_forecast_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecast_backtest(_invoices(spark, raw_dir))
+
+
+def run_price_elasticity_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    needed = ["invoice_num", "received_at", "item_num", "date", "bottle_sold", "state_bottle_retail", "category_name"]
+    return price_elasticity_by_category(latest_per_invoice(_invoices(spark, raw_dir).select(needed)))
+
+
 def run_county_consumption_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return county_consumption_clusters(_invoices(spark, raw_dir), _county_dim(spark, raw_dir))
 

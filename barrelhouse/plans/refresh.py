@@ -11,18 +11,19 @@ Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse import schemas
+from barrelhouse import fs, schemas
 from barrelhouse.operators import quality
 from barrelhouse.operators.joins import join_small
 from barrelhouse.operators.relational import conform_to_schema
 from barrelhouse.plans import deliveries, staging, star
-from barrelhouse.plans.consumption import orphan_sales_counties
+from barrelhouse.plans.consumption import amount, lines, litres, orphan_sales_counties, sale_date
 from barrelhouse.sources import Warehouse, read_raw
 
 log = logging.getLogger(__name__)
@@ -151,6 +152,44 @@ def daily_refresh(warehouse: Warehouse, landing: str, reference: dict[str, DataF
     return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)
 
 
+def reconcile_sales_fact(fact: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Lines, money and litres of the fact beside those of the raw lines, for each month of sale on either side.
+
+    A month passes with equal lines and amounts and litres within half a litre per line, since the fact holds whole litres.
+    Each side is summed by month before they meet.
+    """
+    sold = sale_date()
+    source = invoices.groupBy(F.year(sold).alias("year"), F.month(sold).alias("month")).agg(
+        lines("source_lines"), amount("source_amount"), litres("source_liters"))
+    facts = fact.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        lines("fact_lines"), F.sum("sales").alias("fact_amount"), F.sum("volume_sold").alias("fact_liters"))
+    types = {"source_lines": "bigint", "fact_lines": "bigint", "source_amount": "decimal(18,2)", "fact_amount": "decimal(18,2)",
+             "source_liters": "decimal(22,2)", "fact_liters": "bigint"}
+    both = source.join(facts, ["year", "month"], "full").select(
+        "year", "month", *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in types.items()])
+    close = F.abs(F.col("source_liters") - F.col("fact_liters")) <= F.col("source_lines") * F.lit(0.5)
+    return both.withColumn("passed", (F.col("source_lines") == F.col("fact_lines")) & (F.col("source_amount") == F.col("fact_amount")) & close)
+
+
+def assert_reconciled(report: DataFrame) -> None:
+    """Fail naming every month of :func:`reconcile_sales_fact` that does not pass."""
+    failed = [f"{r.year}-{r.month:02d}" for r in report.where(~F.col("passed")).orderBy("year", "month").collect()]
+    if failed:
+        raise ValueError(f"sales fact differs from the invoice lines in {', '.join(failed)}")
+
+
+def superseded_table_versions(warehouse: Warehouse) -> DataFrame:
+    """Stored copies of tables that readers no longer see, or never saw, with their files and bytes.
+
+    Sizes come from the file system's records; no data is read. Once nobody needs a copy its ``folder`` can be deleted.
+    """
+    rows = []
+    for table, folder in warehouse.superseded():
+        written = dt.datetime.strptime(folder.rsplit("=", 1)[1][:14], "%Y%m%d%H%M%S")
+        rows.append((table, folder, written, *fs.folder_size(warehouse.spark, folder)))
+    return warehouse.spark.createDataFrame(rows, "table_name string, folder string, written_at timestamp_ntz, files bigint, size_bytes bigint")
+
+
 def warehouse_report(warehouse: Warehouse, show: int = 5) -> DataFrame:
     """Row counts of the ten tables; prints up to ``show`` rows of each. Asserts nothing."""
     names = [n for n in STAGING_ORDER + STAR_ORDER if warehouse.exists(n)]
@@ -304,6 +343,18 @@ def run_warehouse_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse_report(built_warehouse(spark, raw_dir))
 
 
+def run_reconcile_sales_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the fact and compare it with the raw lines."""
+    return reconcile_sales_fact(star.run_build_sales_fact(spark, raw_dir), read_raw(spark, raw_dir, "liquor_invoices"))
+
+
+def run_superseded_table_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a fresh warehouse twice and list what the second refresh replaced."""
+    wh = built_warehouse(spark, raw_dir)
+    gated_full_refresh(wh, read_sources(spark, raw_dir))
+    return superseded_table_versions(wh)
+
+
 def run_create_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stage the sources into a fresh warehouse, then create the tables still missing."""
     wh = staging.fresh_warehouse(spark)

@@ -6,11 +6,16 @@ once Spark's committer has marked it complete, so readers never see a half-writt
 table and a failed job leaves the previous version current. Appending adds files to the
 current version. Nothing is ever deleted, which keeps earlier loads available for audit
 and lets a failed refresh leave the old tables in place.
+
+Several tables can change together: their new versions are written aside (``held=<stamp>``), and one
+small file, a release, then names the current version of them all. Readers see all of the old tables
+until that file exists and all of the new ones from then on.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +30,7 @@ _counter = itertools.count()
 _PREFIX = "version="
 _HELD = "held="
 _DROPPED = "_DROPPED"
+_RELEASES = "_releases"
 
 
 def _new_version() -> str:
@@ -45,23 +51,29 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[str]:
-        """Complete versions of a table, oldest first."""
+    def stored(self, name: str) -> list[str]:
+        """Folders of all complete copies of a table, published or not, in the order they were written."""
         path = self.table_path(name)
-        found = [d[len(_PREFIX):] for d in fs.list_dirs(self.spark, path) if d.startswith(_PREFIX)]
-        return [v for v in found if fs.exists(self.spark, f"{path}/{_PREFIX}{v}/_SUCCESS")]
+        found = [d for d in fs.list_dirs(self.spark, path) if d.startswith((_PREFIX, _HELD))]
+        return [f"{path}/{d}" for d in sorted(found, key=lambda d: d.split("=", 1)[1]) if fs.exists(self.spark, f"{path}/{d}/_SUCCESS")]
+
+    def released(self) -> dict[str, list[str]]:
+        """For each table that was published with others: when, and the folder that became current."""
+        files = [f for f in fs.list_files(self.spark, f"{self.root}/{_RELEASES}") if f.endswith(".json")]
+        return json.loads(fs.read_text(self.spark, max(files))) if files else {}
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest complete version; checks newest first, so it stays cheap
         however many versions accumulate."""
         path = self.table_path(name)
-        found = [d for d in fs.list_dirs(self.spark, path) if d.startswith(_PREFIX)]
+        since, released = self.released().get(name, ("", None))
+        found = [d for d in fs.list_dirs(self.spark, path) if d.startswith(_PREFIX) and d[len(_PREFIX):] > since]
         for folder in sorted(found, reverse=True):
             if fs.exists(self.spark, f"{path}/{folder}/{_DROPPED}"):
                 return None
             if fs.exists(self.spark, f"{path}/{folder}/_SUCCESS"):
                 return f"{path}/{folder}"
-        return None
+        return f"{path}/{released}" if released else None
 
     def drop(self, name: str) -> None:
         """Make the table absent for readers; its versions stay, and it can be created anew."""
@@ -69,11 +81,9 @@ class Warehouse:
             fs.touch(self.spark, f"{self.table_path(name)}/{_PREFIX}{_new_version()}/{_DROPPED}")
 
     def superseded(self) -> list[tuple[str, str]]:
-        """Table name and folder of every complete version that readers no longer see."""
-        return [(name, f"{self.table_path(name)}/{_PREFIX}{version}")
-                for name in fs.list_dirs(self.spark, self.root) if not name.startswith("_")
-                for version in self.versions(name)
-                if f"{self.table_path(name)}/{_PREFIX}{version}" != self.current_path(name)]
+        """Table name and folder of every complete copy that readers do not see, unpublished ones included."""
+        return [(name, folder) for name in fs.list_dirs(self.spark, self.root) if not name.startswith("_")
+                for current in [self.current_path(name)] for folder in self.stored(name) if folder != current]
 
     def held(self) -> HeldWarehouse:
         """This warehouse with writes that readers only see once they are published."""
@@ -165,7 +175,14 @@ class HeldWarehouse(Warehouse):
         return path
 
     def publish(self) -> None:
-        """Rename the written folders, one quick step each, after all of them are complete."""
-        while self._written:
-            path = self._written.pop()
-            fs.rename(self.spark, path, path.replace(f"/{_HELD}", f"/{_PREFIX}"))
+        """Make everything written current at once, by one file that names it.
+
+        The file also repeats what earlier releases named, so readers need only the newest. One job publishes at a time.
+        """
+        stamp = _new_version()
+        named = self.released()
+        for path in self._written:
+            name, folder = path.removeprefix(f"{self.root}/").split("/")
+            named[name] = [stamp, folder]
+        fs.write_text(self.spark, f"{self.root}/{_RELEASES}/{stamp}.json", json.dumps(named))
+        self._written = []

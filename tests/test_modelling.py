@@ -110,3 +110,47 @@ def test_clusters_are_repeatable_and_tighter_than_one_group(spark, sf001):
     total = float((z ** 2).sum().sum())
     within = float(sum(((g - g.mean()) ** 2).sum().sum() for _, g in z.groupby(rows["cluster"])))
     assert rows["cluster"].nunique() > 1 and within < total
+
+
+def _priced(spark, rows):
+    # Invented lines: item, category, sale date, retail price, bottles.
+    return spark.createDataFrame([(f"INV-{k}", *r) for k, r in enumerate(rows)],
+                                 "invoice_num string, item_num long, category_name string, date string, state_bottle_retail string, bottle_sold int")
+
+
+def test_elasticity_adds_up_centred_sums(spark):
+    rows = [(1, "Gin", "01/02/2016", "$10.00", 100), (1, "GIN", "02/02/2016", "$20.00", 50), (1, None, "03/02/2016", "$10.00", 60), (1, "Gin", "03/05/2016", "$10.00", 40),
+            (2, "Gin", "01/02/2016", "$500.00", 7), (2, "Gin", "02/02/2016", "$250.00", 28), (3, None, "01/02/2016", "$12.34", 7), (3, None, "02/02/2016", "$12.34", 11)]
+    found = {(r.category_name, r.item_num): (r.months, r.elasticity) for r in modelling.price_elasticity_by_category(_priced(spark, rows)).collect()}
+    sxy = sxx = 0
+    for item, x, y in [(1, [10, 20, 10], [100, 50, 100]), (2, [500, 250], [7, 28])]:
+        x, y = np.log(x), np.log(y)
+        own = ((x - x.mean()) * (y - y.mean())).sum(), ((x - x.mean()) ** 2).sum()
+        assert found["GIN", item][0] == len(x) and abs(found["GIN", item][1] - own[0] / own[1]) < 1e-9
+        sxy, sxx = sxy + own[0], sxx + own[1]
+    assert found["GIN", None][0] == 5 and abs(found["GIN", None][1] - sxy / sxx) < 1e-9
+    assert found[None, 3] == found[None, None] == (2, None)
+
+
+def test_backtest_beats_the_year_before_and_sees_no_later_sales(spark, sf001):
+    invoices = spark.read.parquet(f"{sf001}/liquor_invoices.parquet")
+    found = {(r.county_name, r.month): r for r in modelling.forecast_backtest(invoices).collect()}
+    months = sorted({m for _, m in found})
+    assert len(months) == 12 and len(found) == 12 * invoices.select("county_name").distinct().count()
+    error = sum(abs(r.forecast_liters - float(r.actual_liters)) for r in found.values())
+    assert error <= sum(abs(r.naive_liters - r.actual_liters) for r in found.values())
+    assert min(r.forecast_liters for r in found.values()) >= 0
+    late = F.to_date("date", "MM/dd/yyyy") >= F.lit(months[6])
+    changed = invoices.withColumn("volume_sold_ltr", F.when(late, F.col("volume_sold_ltr") * 3).otherwise(F.col("volume_sold_ltr")).cast("decimal(12,2)"))
+    for r in modelling.forecast_backtest(changed).collect():
+        if r.month <= months[6]:
+            assert abs(r.forecast_liters - found[r.county_name, r.month].forecast_liters) < 1e-9
+
+
+def test_backtest_is_the_monthly_forecast_of_an_earlier_day(spark, sf0001):
+    invoices = spark.read.parquet(f"{sf0001}/liquor_invoices.parquet")
+    found = {(r.county_name, r.month): r.forecast_liters for r in modelling.forecast_backtest(invoices).collect()}
+    last = max(m for _, m in found)
+    earlier = modelling.monthly_volume_forecast(invoices.where(F.to_date("date", "MM/dd/yyyy") < F.lit(last)), horizon=1).collect()
+    assert {(r.year, r.month) for r in earlier} == {(last.year, last.month)}
+    assert all(abs(r.volume_liters_forecast - found[r.county_name, last]) < 1e-9 for r in earlier)

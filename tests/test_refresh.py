@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barrelhouse import fs
 from barrelhouse.plans import refresh, staging
 from barrelhouse.sources import Warehouse
 from barrelhouse.sources.csv import write_csv
@@ -19,6 +20,7 @@ RUNNERS = {
     "orphan_sales_counties": refresh.run_orphan_sales_counties,
     "join_census_crime": refresh.run_join_census_crime,
     "star_join": refresh.run_star_join,
+    "reconcile_sales_fact": refresh.run_reconcile_sales_fact,
 }
 
 
@@ -164,3 +166,39 @@ def test_large_month_is_written_by_several_tasks(spark, tmp_root):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert [tuple(r) for r in counts.collect()] == [(2016, 3, 200_000)]
     assert len(wh.read("sales_fact_by_month").inputFiles()) > 1
+
+
+def test_star_changes_at_once_or_not_at_all(spark, sf0001, tmp_root, monkeypatch):
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    sources = refresh.read_sources(spark, sf0001)
+    refresh.gated_full_refresh(wh, sources)
+    before = {name: wh.current_path(name) for name in refresh.STAR_ORDER}
+    calls = []
+
+    def broken(*args):
+        calls.append(args)
+        raise OSError("the file system went away")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fs, "rename", broken)
+        with pytest.raises(OSError, match="went away"):
+            refresh.gated_full_refresh(wh, sources)
+    assert len(calls) == 1
+    assert {name: wh.current_path(name) for name in refresh.STAR_ORDER} == before
+    unseen = {r.table_name: r for r in refresh.superseded_table_versions(wh).collect()}
+    assert set(unseen) == set(refresh.STAGING_ORDER + refresh.STAR_ORDER)
+    assert all(r.files > 0 and r.size_bytes > 0 for r in unseen.values())
+    refresh.gated_full_refresh(wh, sources)
+    assert not {wh.current_path(name) for name in refresh.STAR_ORDER} & set(before.values())
+    wh.write(spark.createDataFrame([(1,)], "x int"), "store_dim")
+    assert wh.count("store_dim") == 1 and wh.count("time_dim") > 1
+
+
+def test_reconciliation_names_the_months_that_differ(spark, sf0001):
+    fact = refresh.star.run_build_sales_fact(spark, sf0001)
+    invoices = spark.read.parquet(f"{sf0001}/liquor_invoices.parquet")
+    refresh.assert_reconciled(refresh.reconcile_sales_fact(fact, invoices))
+    first, gone = F.col("sales_id") == 0, F.year("date") * 100 + F.month("date") == 201503
+    changed = fact.withColumn("sales", F.when(first, F.col("sales") + 1).otherwise(F.col("sales"))).where(~gone)
+    with pytest.raises(ValueError, match="invoice lines in 2012-01, 2015-03$"):
+        refresh.assert_reconciled(refresh.reconcile_sales_fact(changed, invoices))
