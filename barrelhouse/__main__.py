@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from barrelhouse.plans import competition, consumption, deliveries, modelling, profiling, refresh, restatement, staging, star, weather
+from barrelhouse.plans import competition, consumption, deliveries, mart, modelling, profiling, refresh, restatement, staging, star, weather
 from barrelhouse.session import build_session
 from barrelhouse.sources import Warehouse
 
-JOB_MODULES = [staging, star, refresh, consumption, deliveries, profiling, weather, modelling, competition, restatement]
+JOB_MODULES = [staging, star, refresh, consumption, deliveries, profiling, weather, modelling, competition, restatement, mart]
 
 
 def job_names() -> list[str]:

@@ -11,6 +11,7 @@ from tests.oracle import assert_matches_sql
 @pytest.mark.parametrize("name, runner", [
     ("consumption_vs_county_factors", modelling.run_consumption_vs_county_factors),
     ("per_capita_income_regression", modelling.run_per_capita_income_regression),
+    ("price_elasticity_by_category", modelling.run_price_elasticity_by_category),
 ])
 def test_matches_sql(spark, sf001, name, runner):
     assert_matches_sql(runner(spark, sf001), name, sf001, rel_tol=1e-6)
