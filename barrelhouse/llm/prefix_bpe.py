@@ -100,7 +100,7 @@ class PrefixEncoder:
     ``most`` words, and as many tested pairs of tokens, are remembered.
     """
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    def __init__(self, tokenizer: str, most: int = 1_000_000):
         spec = json.loads(tokenizer)
         model, names = spec["model"], byte_names()
         if spec["normalizer"] or spec["pre_tokenizer"] != {**spec["pre_tokenizer"], "type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
@@ -179,15 +179,15 @@ class PrefixEncoder:
         What is known of a prefix serves the next word as far as it begins alike, so sorted words are fastest.
         """
         step, link, length, longest, shorter, sizes, pairs = self.step, self.link, self.length, self.longest, self.shorter, self.sizes, self.pairs
-        last, places, before = [0], [(0, 0)], b""  # for each prefix: the token that ends it; automaton state and match length
+        last, states, matched, before = [0], [0], [0], b""  # for each prefix: the token that ends it, automaton state, match length
         for word in words:
             end = 0
             for a, b in zip(before, word, strict=False):
                 if a != b:
                     break
                 end += 1
-            del last[end + 1 :], places[end + 1 :]
-            state, size = places[end]
+            del last[end + 1 :], states[end + 1 :], matched[end + 1 :]
+            state, size = states[end], matched[end]
             for byte in word[end:]:
                 end += 1
                 while (following := step.get(state << 8 | byte)) is None:
@@ -205,12 +205,15 @@ class PrefixEncoder:
                     if fits:
                         break
                     token = shorter[token]
-                last.append(token), places.append((state, size))
+                last.append(token)
+                states.append(state)
+                matched.append(size)
             ids = []
             while end > 0:
-                ids.append(last[end])
-                end -= sizes[last[end]]
-            yield tuple(reversed(ids))
+                token = last[end]
+                ids.append(token)
+                end -= sizes[token]
+            yield tuple(ids[::-1])
             before = word
 
     def encode(self, texts: list[str]) -> list[list[int]]:
