@@ -30,7 +30,7 @@ from barrelhouse.llm.prefix_bpe import byte_names
 from barrelhouse.session import new_work_dir
 
 #: Tokens of a text that one place in the state vector walks through, about; longer texts take several places.
-STRETCH = 512
+STRETCH = 256
 #: Groups with more links than this count equal ones together before they are written out.
 WIDE = 4096
 #: Both tokenizers begin a token at a space after a visible character, whatever stands around it.
@@ -113,7 +113,7 @@ class Aligner:
     Texts are encoded in units that begin with a space. The ids of about ``most`` units are remembered.
     """
 
-    def __init__(self, a: str, b: bytes, most: int = 500_000):
+    def __init__(self, a: str, b: bytes, most: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         self.a = Tokenizer.from_str(a)
         self.a.encode_special_tokens = True
