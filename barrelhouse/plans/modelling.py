@@ -11,7 +11,7 @@ Each ``run_<name>(spark, raw_dir)`` reads the raw tables from ``raw_dir`` (one
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelhouse.functions import parse_money, per_capita, safe_ratio
@@ -214,6 +214,38 @@ def forecast_backtest(invoices: DataFrame, months: int = 12, season_weight: floa
                         F.col("actual").alias("actual_liters"), F.col("naive").alias("naive_liters"), F.col("forecast").alias("forecast_liters"))
 
 
+def _middle(values: Column) -> Column:
+    """Median of an array."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def unusual_store_sales(invoices: DataFrame, threshold: float = 6.0, least_spread: float = 0.1) -> DataFrame:
+    """Store months whose litres depart sharply from the store's own level, trend and season.
+
+    On a logarithmic scale, a month is expected to have the median of the 13 months around it plus the store's usual departure in
+    that calendar month. ``score`` is what remains, in units of the store's usual remainder (at least ``least_spread``); months beyond
+    ``threshold`` are returned. Medians let neither a spike nor a drop bend what is expected of other months, and steady growth
+    is part of the level. Months without sales between a store's first and last count as 0. Everything after the first
+    grouping runs over one row per store and month.
+    """
+    monthly = invoices.groupBy("store_num", _month_index(sale_date()).alias("t")).agg(F.sum("volume_sold_ltr").alias("v"))
+    gaps = monthly.groupBy("store_num").agg(F.min("t").alias("t0"), F.max("t").alias("t1")).select(
+        "store_num", F.explode(F.sequence("t0", "t1")).alias("t"), F.lit(0).alias("v"))
+    filled = monthly.unionByName(gaps).groupBy("store_num", "t").agg(F.sum("v").cast("decimal(22,2)").alias("volume_liters"))
+    y = F.log1p(F.col("volume_liters").cast("double"))
+    around = Window.partitionBy("store_num").orderBy("t").rowsBetween(-6, 6)
+    season, store = Window.partitionBy("store_num", F.col("t") % 12), Window.partitionBy("store_num")
+    found = (filled.withColumn("y", y).withColumn("level", _middle(F.collect_list("y").over(around)))
+             .withColumn("expected", F.col("level") + F.median(F.col("y") - F.col("level")).over(season))
+             .withColumn("rest", F.col("y") - F.col("expected"))
+             .withColumn("spread", F.greatest(F.lit(least_spread), 1.4826 * F.median(F.abs("rest")).over(store)))
+             .withColumn("score", F.col("rest") / F.col("spread")))
+    month = F.make_date(F.floor(F.col("t") / 12).cast("int"), F.col("t") % 12 + 1, F.lit(1))
+    return found.where(F.abs("score") > threshold).select(
+        "store_num", month.alias("month"), "volume_liters", F.greatest(F.lit(0.0), F.expm1("expected")).alias("expected_liters"), "score")
+
+
 def price_elasticity_by_category(current_lines: DataFrame) -> DataFrame:
     """How bottles sold respond to the retail price, per item and per liquor category.
 
@@ -327,6 +359,10 @@ def run_forecast_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast_backtest(_invoices(spark, raw_dir))
 
 
+def run_unusual_store_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return unusual_store_sales(_invoices(spark, raw_dir))
+
+
 def run_price_elasticity_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     needed = ["invoice_num", "received_at", "item_num", "date", "bottle_sold", "state_bottle_retail", "category_name"]
     return price_elasticity_by_category(latest_per_invoice(_invoices(spark, raw_dir).select(needed)))

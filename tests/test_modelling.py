@@ -155,3 +155,18 @@ def test_backtest_is_the_monthly_forecast_of_an_earlier_day(spark, sf0001):
     earlier = modelling.monthly_volume_forecast(invoices.where(F.to_date("date", "MM/dd/yyyy") < F.lit(last)), horizon=1).collect()
     assert {(r.year, r.month) for r in earlier} == {(last.year, last.month)}
     assert all(abs(r.volume_liters_forecast - found[r.county_name, last]) < 1e-9 for r in earlier)
+
+
+def test_planted_spikes_and_drops_are_unusual_and_growth_is_not(spark):
+    # Invented stores: seasons and noise, one that grows by 3 % a month, one that opened late.
+    rng, rows = np.random.default_rng(8), []
+    planted = {(1, 20): 6.0, (2, 40): 0.05, (3, 71): 5.0, (4, 0): 0.1, (2, 5): 8.0}
+    for store in range(1, 7):
+        for k in range(50 if store == 6 else 0, 72):
+            litres = 400 * (1 + 0.5 * np.sin(k * np.pi / 6 + store)) * np.exp(0.08 * rng.normal()) * (1.03**k if store == 5 else 1)
+            rows.append((store, f"{k % 12 + 1:02d}/15/{2012 + k // 12}", round(float(litres * planted.get((store, k), 1)), 2)))
+    lines = spark.createDataFrame(rows, "store_num long, date string, v double").withColumn("volume_sold_ltr", F.col("v").cast("decimal(12,2)"))
+    found = {(r.store_num, (r.month.year - 2012) * 12 + r.month.month - 1): r for r in modelling.unusual_store_sales(lines).collect()}
+    assert found.keys() == planted.keys()
+    assert all((found[k].score > 0) == (times > 1) for k, times in planted.items())
+    assert modelling.unusual_store_sales(lines.limit(0)).count() == 0
