@@ -57,6 +57,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
 
 
+def walk_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Full path and size of every file below a folder."""
+    fs, jpath = _fs_and_path(spark, path)
+    found, rest = [], fs.listFiles(jpath, True)
+    while rest.hasNext():
+        status = rest.next()
+        found.append((status.getPath().toString(), status.getLen()))
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see with all of its content or not at all."""
     draft = f"{path}.draft"

@@ -57,13 +57,6 @@ def merge_invoice_lines(current: DataFrame | None, incoming: DataFrame) -> DataF
     return latest_per_invoice(rows)
 
 
-def upsert_invoice_lines(warehouse: Warehouse, incoming: DataFrame,
-                         table: str = "invoice_lines") -> str:
-    """Merge ``incoming`` into the warehouse table and write it as its new version."""
-    current = warehouse.read(table) if warehouse.exists(table) else None
-    return warehouse.write(merge_invoice_lines(current, incoming), table)
-
-
 def invoice_totals(current_lines: DataFrame) -> DataFrame:
     """Per invoice (number without its 3-digit line suffix): store, date, lines and sums."""
     invoice = strip_suffix("invoice_num", 3).alias("invoice")
@@ -269,15 +262,6 @@ def run_dedupe_invoice_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dedupe_invoice_lines(_invoices(spark, raw_dir))
 
 
-def run_upsert_invoice_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge every delivered line into a fresh keyed table, then merge them again."""
-    wh = staging.fresh_warehouse(spark)
-    invoices = _invoices(spark, raw_dir)
-    upsert_invoice_lines(wh, invoices)
-    upsert_invoice_lines(wh, invoices)
-    return wh.read("invoice_lines")
-
-
 def run_invoice_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     needed = ["invoice_num", "received_at", "store_num", "date", "bottle_sold", "volume_sold_ltr", "sale"]
     return invoice_totals(latest_per_invoice(_invoices(spark, raw_dir).select(needed)))

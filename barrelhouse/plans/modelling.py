@@ -269,6 +269,33 @@ def price_elasticity_by_category(current_lines: DataFrame) -> DataFrame:
     return both.select("category_name", "item_num", "months", (F.col("sxy") / F.col("sxx")).alias("elasticity"))
 
 
+def sales_change_drivers(current_lines: DataFrame) -> DataFrame:
+    """Each category's change in yearly sales, split into prices, quantities, new items and dropped ones.
+
+    An item sold in both years adds what its bottles cost more than at last year's mean price to ``price_effect``, and the
+    change in bottles at that price to ``quantity_effect``. Other items are new or dropped. The four parts add up to the change.
+    ``current_lines`` has each invoice line once; they are summed by item and year before anything else.
+    """
+    yearly = current_lines.groupBy("item_num", F.year(sale_date()).alias("year")).agg(
+        F.sum("bottle_sold").alias("q"), F.sum(parse_money("sale")).cast("decimal(18,2)").alias("a"), F.min(F.upper("category_name")).alias("category_name"))
+    yearly = yearly.withColumn("category_name", F.min("category_name").over(Window.partitionBy("item_num")))
+    first, last = current_lines.agg(F.min(F.year(sale_date())), F.max(F.year(sale_date()))).first()
+    # Every item-year is one year's sales and, a year on, those of the year before.
+    none = F.lit(0)
+    both = yearly.select("item_num", "category_name", F.inline(F.array(
+        F.struct("year", F.col("q").alias("q1"), F.col("a").alias("a1"), none.cast("bigint").alias("q0"), none.cast("decimal(18,2)").alias("a0")),
+        F.struct((F.col("year") + 1).alias("year"), none.cast("bigint").alias("q1"), none.cast("decimal(18,2)").alias("a1"), F.col("q").alias("q0"), F.col("a").alias("a0")),
+    ))).where(F.col("year").between(F.lit(first) + 1, F.lit(last)))
+    items = both.groupBy("category_name", "item_num", "year").agg(*[F.sum(c).alias(c) for c in ("q1", "a1", "q0", "a0")])
+    q1, a1, q0, a0 = (F.col(c).cast("double") for c in ("q1", "a1", "q0", "a0"))
+    stays = (F.col("q0") > 0) & (F.col("q1") > 0)
+    total = lambda value, name, kind="decimal(18,2)": F.coalesce(F.sum(value), F.lit(0)).cast(kind).alias(name)
+    return items.groupBy("category_name", "year").agg(
+        total("a1", "amount"), total("a0", "prior_amount"),
+        total(F.when(stays, a1 - q1 * a0 / q0), "price_effect", "double"), total(F.when(stays, (q1 - q0) * a0 / q0), "quantity_effect", "double"),
+        total(F.when(~stays, F.col("a1")), "new_items"), total(F.when(~stays, -F.col("a0")), "dropped_items"))
+
+
 def county_consumption_clusters(invoices: DataFrame, county_dim: DataFrame, k: int = 4,
                                 seed: int = 7) -> DataFrame:
     """Segment counties with k-means on per-resident litres per category and demographics.
@@ -383,3 +410,7 @@ def run_approx_median_sale_by_category(spark: SparkSession, raw_dir: str) -> Dat
 def run_approx_top_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_top_items(_invoices(spark, raw_dir))
 
+
+def run_sales_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    needed = ["invoice_num", "received_at", "date", "item_num", "category_name", "bottle_sold", "sale"]
+    return sales_change_drivers(latest_per_invoice(_invoices(spark, raw_dir).select(needed)))

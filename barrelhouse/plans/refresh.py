@@ -135,18 +135,18 @@ def daily_refresh(warehouse: Warehouse, landing: str, reference: dict[str, DataF
     """The daily run: stage newly delivered invoice files once, then rebuild and gate the star.
 
     Invoice CSV files in ``landing`` are staged incrementally (each file exactly once,
-    tracked in ``checkpoint``) into an append-only folder beside the warehouse; the day's
-    ``staging_liquor_sales`` version is that folder's rows. Census, crime and temperature
+    tracked in ``checkpoint``) into an append-only folder, which is the table
+    ``staging_liquor_sales`` itself, so earlier lines are never copied. Census, crime and temperature
     come from ``reference`` (keyed by staging table) and are staged in full. Gates and the
     ten-table report are as in :func:`gated_full_refresh`.
     """
     from barrelhouse.streaming.jobs import incremental_sales_load
 
-    staged_lines = f"{warehouse.root}/_incremental/staging_liquor_sales"
-    incremental_sales_load(warehouse.spark, landing, staged_lines, checkpoint)
-    frames = {t: _staged(t, reference[t]) for t in STAGING_ORDER if t != "staging_liquor_sales"}
-    frames["staging_liquor_sales"] = warehouse.spark.read.parquet(staged_lines)
-    counts = warehouse.write_many(frames)
+    sales = "staging_liquor_sales"
+    incremental_sales_load(warehouse.spark, landing, f"{warehouse.table_path(sales)}/deliveries", checkpoint)
+    warehouse.adopt(sales, "deliveries")
+    counts = warehouse.write_many({t: _staged(t, reference[t]) for t in STAGING_ORDER if t != sales})
+    counts[sales] = warehouse.count(sales)
     gate(counts, STAGING_ORDER)
     counts.update(write_gated_star(warehouse))
     return counts_frame(warehouse.spark, counts, STAGING_ORDER + STAR_ORDER, with_passed=True)

@@ -33,7 +33,8 @@ _DROPPED = "_DROPPED"
 _RELEASES = "_releases"
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A name that sorts after all earlier ones."""
     now = time.time()
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
     return f"{stamp}-{next(_counter):06d}-{uuid.uuid4().hex[:8]}"
@@ -78,7 +79,13 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Make the table absent for readers; its versions stay, and it can be created anew."""
         if self.exists(name):
-            fs.touch(self.spark, f"{self.table_path(name)}/{_PREFIX}{_new_version()}/{_DROPPED}")
+            fs.touch(self.spark, f"{self.table_path(name)}/{_PREFIX}{new_version()}/{_DROPPED}")
+
+    def adopt(self, name: str, folder: str) -> None:
+        """Make ``folder``, a sub-folder of the table's own that something else keeps adding to, its current copy."""
+        if self.current_path(name) != f"{self.table_path(name)}/{folder}":
+            stamp = new_version()
+            fs.write_text(self.spark, f"{self.root}/{_RELEASES}/{stamp}.json", json.dumps(self.released() | {name: [stamp, folder]}))
 
     def superseded(self) -> list[tuple[str, str]]:
         """Table name and folder of every complete copy that readers do not see, unpublished ones included."""
@@ -100,7 +107,7 @@ class Warehouse:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Replace the table's contents with ``df`` by writing a new version."""
-        path = f"{self.table_path(name)}/{self._write_prefix}{_new_version()}"
+        path = f"{self.table_path(name)}/{self._write_prefix}{new_version()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -179,7 +186,7 @@ class HeldWarehouse(Warehouse):
 
         The file also repeats what earlier releases named, so readers need only the newest. One job publishes at a time.
         """
-        stamp = _new_version()
+        stamp = new_version()
         named = self.released()
         for path in self._written:
             name, folder = path.removeprefix(f"{self.root}/").split("/")

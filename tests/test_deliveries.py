@@ -5,7 +5,6 @@ from tests.oracle import assert_matches_sql
 
 RUNNERS = {
     "dedupe_invoice_lines": deliveries.run_dedupe_invoice_lines,
-    "upsert_invoice_lines": deliveries.run_upsert_invoice_lines,
     "invoice_totals": deliveries.run_invoice_totals,
     "corrected_invoice_lines": deliveries.run_corrected_invoice_lines,
     "daily_delivery_summary": deliveries.run_daily_delivery_summary,

@@ -7,9 +7,24 @@ from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_sql(spark, folder, request):
+@pytest.mark.parametrize("name", ["build_consumption_mart", "conform_invoice_lines"])
+def test_matches_sql(spark, folder, name, request):
     folder = request.getfixturevalue(folder)
-    assert_matches_sql(mart.run_build_consumption_mart(spark, folder), "build_consumption_mart", folder)
+    assert_matches_sql(getattr(mart, f"run_{name}")(spark, folder), name, folder)
+
+
+def test_gaps_are_filled_from_the_same_store_or_item(spark):
+    # Invented lines: the second has gaps, the last has no other line to learn from.
+    rows = [("a", "01/01/2016", 1, "o'neal", "10", "Gin", 5, "Old", 7), ("b", "01/02/2016", 1, None, None, None, None, None, 7),
+            ("c", "01/03/2016", 1, "ONEAL", "10", None, 5, "New", 7), ("d", "01/04/2016", 2, "Nowhere", None, "rum", None, "Own", 8),
+            ("e", "01/03/2016", 1, "ONeal", "10", "dry gin", 5, "Mew", 9), ("f", "01/03/2016", 1, "ONeal", "11", None, 6, None, 9)]
+    lines = spark.createDataFrame([(*r, 1, 1.0, "$2.00") for r in rows], "invoice_num string, date string, store_num long, county_name string, category string, "
+                                  "category_name string, vendor_num long, vendor_name string, item_num long, bottle_sold int, volume_sold_ltr double, sale string")
+    census = spark.createDataFrame([(19141, "Iowa", "O'Neal County")], "county_id long, state string, county string")
+    found = {r.invoice_num: tuple(r)[3:9] + tuple(r)[-3:] for r in mart.conform_invoice_lines(lines, census).collect()}
+    known = (19141, "O'Neal", "10", "DRY GIN", 5, "Mew")
+    assert found == {"a": (*known, False, False, False), "b": (*known, True, True, True), "c": (*known, False, False, False), "e": (*known, False, False, False),
+                     "d": (None, None, None, "RUM", None, "Own", False, False, False), "f": (19141, "O'Neal", "11", None, 6, None, False, False, False)}
 
 
 def test_mart_and_quarantine_hold_every_line_once(spark, sf0001):

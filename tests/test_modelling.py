@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql
     ("consumption_vs_county_factors", modelling.run_consumption_vs_county_factors),
     ("per_capita_income_regression", modelling.run_per_capita_income_regression),
     ("price_elasticity_by_category", modelling.run_price_elasticity_by_category),
+    ("sales_change_drivers", modelling.run_sales_change_drivers),
 ])
 def test_matches_sql(spark, sf001, name, runner):
     assert_matches_sql(runner(spark, sf001), name, sf001, rel_tol=1e-6)
@@ -170,3 +171,13 @@ def test_planted_spikes_and_drops_are_unusual_and_growth_is_not(spark):
     assert found.keys() == planted.keys()
     assert all((found[k].score > 0) == (times > 1) for k, times in planted.items())
     assert modelling.unusual_store_sales(lines.limit(0)).count() == 0
+
+
+def test_sales_changes_match_sql_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(modelling.run_sales_change_drivers(spark, odd_dir), "sales_change_drivers", odd_dir)
+
+
+def test_sales_changes_add_up(spark, sf001):
+    parts = F.col("price_effect") + F.col("quantity_effect") + F.col("new_items") + F.col("dropped_items")
+    found = modelling.run_sales_change_drivers(spark, sf001)
+    assert found.count() > 0 and found.where(F.abs(F.col("amount") - F.col("prior_amount") - parts) > 0.001).count() == 0
