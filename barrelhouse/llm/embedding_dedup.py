@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,28 +77,37 @@ def _unit(column: pa.Array, dims: int) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20_000, cell_rows: int = 1000) -> DataFrame:
-    """Link vectors (``vec_id, embedding, label``) of one label whose cosine is at least ``cosine``.
+    """Link vectors (``vec_id, embedding, label``) of one label and length whose cosine is at least ``cosine``.
 
     Returns a row for each vector: ``vec_id, n_links, component_id, kept``. Vectors that are null or zero, hold
-    null or non-finite numbers, have no label or not the commonest length link with nothing. Equal vectors are
-    compared once and counted as often as they occur.
+    null or non-finite numbers, or have no label link with nothing. Equal vectors are compared once and counted as often
+    as they occur. Rows that share an id are one vector, with the links of them all, and each of them has its row.
 
-    Centres and code words are fitted on ``sample_rows`` vectors, every vector is indexed. A query visits each list
-    whose border is no farther than a linked vector can be, so no link is missed.
+    Each length has an index of its own. Centres and code words are fitted on ``sample_rows`` vectors, every vector is
+    indexed. A query visits each list whose border is no farther than a linked vector can be, so no link is missed.
     """
-    spark = vectors.sparkSession
-    shared_dir(spark)
+    shared_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    dims = valid.select(F.mode(F.size("embedding"))).first()[0]
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not dims:
-        return alone
-    named = valid.where(F.size("embedding") == dims).select(
+    # As many lengths as there are models that made the vectors.
+    lengths = sorted(r[0] for r in valid.select(F.size("embedding")).distinct().collect())
+    found = [_linked(valid.where(F.size("embedding") == n), n, cosine, sample_rows, cell_rows) for n in lengths]
+    if not found:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    members = reduce(DataFrame.unionByName, found).groupBy("vec_id").agg(F.max("n").alias("n"), F.min("c").alias("c"))
+    result = F.coalesce("c", "vec_id")
+    return vectors.select("vec_id").join(members, "vec_id", "left").select(
+        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), result.alias("component_id"), (result == F.col("vec_id")).alias("kept")
+    )
+
+
+def _linked(vectors: DataFrame, dims: int, cosine: float, sample_rows: int, cell_rows: int) -> DataFrame:
+    """``vec_id, n, c``: links and component of vectors of one length."""
+    named = vectors.select(
         "vec_id", "label", "embedding", F.xxhash64("label", "embedding").alias("key1"), F.xxhash64(F.lit(1), "label", "embedding").alias("key2")
     )
     distinct = named.groupBy("key1", "key2").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
+        F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")
     ).checkpoint()
     n, labels = distinct.agg(F.count("*"), F.count_distinct("label")).first()
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks()
@@ -150,14 +160,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = 20
     found = groups.groupBy("label", "cell", "block", "turn").applyInArrow(compare, "id long, links long, other long").checkpoint()
     component = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    members = named.select("vec_id", "key1", "key2").join(
+    return named.select("vec_id", "key1", "key2").join(
         distinct.select("key1", "key2", "id", "copies").join(links, "id", "left")
         .join(component.withColumnRenamed("node", "id"), "id", "left"), ["key1", "key2"]
     ).select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("c"))
-    result = F.coalesce("c", "vec_id")
-    return vectors.select("vec_id").join(members, "vec_id", "left").select(
-        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), result.alias("component_id"), (result == F.col("vec_id")).alias("kept")
-    )
 
 
 def _links(stored: pa.Table, asked: pa.Table, quantiser: Quantiser, dims: int, cosine: float, reach: float) -> pa.Table:

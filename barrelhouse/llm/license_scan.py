@@ -19,9 +19,37 @@ from pyspark.sql import DataFrame
 
 from barrelhouse.llm.batches import bound_text_batches
 
+#: Licences by identifier, as short notices name them.
+NAMES = (
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("Apache-2.0", "Apache License 2.0"), ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("GPL-2.0", "GNU General Public License v2.0"), ("GPL-3.0", "GNU General Public License v3.0"),
+    ("LGPL-2.1", "GNU Lesser General Public License v2.1"), ("LGPL-3.0", "GNU Lesser General Public License v3.0"),
+    ("AGPL-3.0", "GNU Affero General Public License v3.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+)
+
+
+def short_notices() -> tuple[tuple[str, str], ...]:
+    """The machine-readable line of each licence, and the usual ways to name it in a sentence."""
+    found = []
+    for licence, name in NAMES:
+        ends = ("", "-only", "-or-later") if "GPL" in licence else ("",)
+        found += [(licence, f"SPDX-License-Identifier: {licence}{end}") for end in ends]
+        if licence.startswith("CC"):
+            found.append((licence, name))
+        else:
+            found += [(licence, f"{verb} under the {name}") for verb in ("Licensed", "Released", "Distributed")]
+    return tuple(found)
+
+
 #: Wordings that grant or reserve rights, by licence identifier.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
+WORDINGS = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -34,6 +62,20 @@ TEMPLATES = (
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -43,6 +85,10 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 )
+TEMPLATES = WORDINGS + short_notices()
+
+#: Words that tell licences of otherwise equal wording apart.
+TELLING = {"lesser", "affero"}
 
 #: Every template has one of these.
 CUES = r"(?i)licen[sc]e|permission|redistribut|rights\W+reserved|free\W+software"
@@ -81,8 +127,10 @@ class LicenseMatcher:
 
     def _best(self, words: list[str], cue: int) -> tuple[str, float, int, int, list[str]] | None:
         """The template that explains the words best among those that they hold around the word number ``cue``."""
-        ranked = sorted(range(len(self.templates)), key=lambda k: -self._saved(words, k))
-        for k in ranked:
+        own = set(words)
+        # A word that is missing altogether differs, so most templates need no closer look.
+        open_to = [k for k, (_, wording, _) in enumerate(self.templates) if sum(w not in own for w in wording) <= int(self.tolerance * len(wording))]
+        for k in sorted(open_to, key=lambda k: -self._saved(words, k)):
             name, wording, _ = self.templates[k]
             if place := self._align(wording, words, cue):
                 return name, self._saved(words[place[0] : place[1]], k), *place
@@ -93,7 +141,7 @@ class LicenseMatcher:
         return 1 - len(self.templates[template][2].compress(block)) / len(self.plain.compress(block))
 
     def _align(self, wording: list[str], words: list[str], cue: int) -> tuple[int, int, list[str]] | None:
-        """Where the words hold the wording around ``cue``, and which words differ; words with digits must be the same."""
+        """Where the words hold the wording around ``cue``, and which words differ; words with digits or in ``TELLING`` must be the same."""
         allowed = int(self.tolerance * len(wording))
         whole, spans = SequenceMatcher(None, words, wording, autojunk=False), [(0, len(words))]
         while spans:
@@ -108,7 +156,7 @@ class LicenseMatcher:
             kept = {k for m in same for k in range(start + m.a, start + m.a + m.size)}
             held = {k for m in same for k in range(m.b, m.b + m.size)}
             differing = [words[k] for k in range(a, b) if k not in kept] + [w for k, w in enumerate(wording) if k not in held]
-            if a <= cue < b and len(differing) <= allowed and not any(c.isdigit() for w in differing for c in w):
+            if a <= cue < b and len(differing) <= allowed and not any(w in TELLING or any(map(str.isdigit, w)) for w in differing):
                 return a, b, differing
             spans += [(low, seed.a), (seed.a + seed.size, high)]
         return None

@@ -31,6 +31,14 @@ def test_links_that_differ_in_one_direction_only(spark):
     assert (found.n_links == (x @ x.T >= 0.93).sum(axis=1) - 1).all()
 
 
+def test_repeated_rows_other_lengths_and_empty_tables(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [2.0, 0.1], 0), (3, [1.0, 0.0, 0.0], 0), (4, [3.0, 0.1, 0.0], 0), (5, [0.0, 1.0], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = sorted(map(tuple, near_vectors(vectors).collect()))
+    assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
+    assert near_vectors(vectors.limit(0)).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (1, 0)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -152,12 +152,26 @@ def test_licences_are_found_however_they_are_wrapped():
     matcher = license_scan.LicenseMatcher()
     for name, wording in license_scan.TEMPLATES:
         for width in (20, 30, 50, 200):
-            text = f"{words(7, 90)}\n\n# " + "\n# ".join(textwrap.wrap(wording, width, break_on_hyphens=False)) + f"\n\n{words(8, 90)}"
+            text = f"{words(7, 90)}\n\n# " + "\n# ".join(textwrap.wrap(wording, width, break_on_hyphens=False, break_long_words=False)) + f"\n\n{words(8, 90)}"
             assert [(f[0], f[1], f[3]) for f in matcher.find(text)] == [(name, 2, [])], (name, width)
     every = "\n".join(wording for _, wording in license_scan.TEMPLATES)
     assert [(f[0], f[1]) for f in matcher.find(every)] == [(name, k) for k, (name, _) in enumerate(license_scan.TEMPLATES)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Licensed under the MIT License.", "MIT"), ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This file is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+     "the Free Software Foundation; either version 3 of the License, or (at your option) any later version.", "LGPL-3.0"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero Lesser General Public License as "
+     "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", None),
+    ("We compared it with the MIT License of others.", None),
+])
+def test_usual_notices_bear_the_right_name(text, name):
+    # The sixth names a licence that does not exist.
+    assert [f[0] for f in license_scan.LicenseMatcher().find(text)] == ([name] if name else [])
+
+
 def test_rule_counts_match_brute_force(docs):
     found = {r.doc_id: r for r in perplexity_rules.perplexity_rules(docs).collect()}
     word = re.compile(r"[^\x20\x09-\x0D]+")
