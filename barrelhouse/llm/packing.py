@@ -60,7 +60,7 @@ class WordEncoder:
     Keeps the ids of up to ``most`` parts under a 64-bit hash of their bytes and starts afresh beyond that.
     """
 
-    def __init__(self, tokenizer: str, most: int = 1_500_000):
+    def __init__(self, tokenizer: str, most: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.most = most
@@ -119,6 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
             _encoders[key] = WordEncoder(tokenizer)
         encoder = _encoders[key]
         for batch in batches:

@@ -83,6 +83,15 @@ def test_line_dedup(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_an_inserted_character_in_text_without_spaces_is_still_a_repeat(spark):
+    # Made-up lines of random Chinese characters.
+    rng = np.random.default_rng(9)
+    lines = ["".join(map(chr, rng.integers(0x4E00, 0x9F00, 200))) for _ in range(40)]
+    rows = list(enumerate(lines + [f"{line[:90]}X{line[90:]}" for line in lines]))
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: text if k < 40 else "" for k, text in rows}
+
+
 def test_packing_fills_sequences_with_the_right_ids(docs):
     tokenizer = packing.default_tokenizer()
     rows = packing.pack_documents(docs, tokenizer, length=512).toPandas()
