@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,17 @@ from pyspark.sql import SparkSession
 _ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+#: The C library's way to hand back freed memory, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give what is free back to the system. A Python worker lives on beside those of other stages, which need it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send at most ``rows`` documents at a time to Python, unless the session sets its own number.
 

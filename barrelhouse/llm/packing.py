@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barrelhouse.llm.batches import bound_text_batches
+from barrelhouse.llm.batches import bound_text_batches, release_memory
 from barrelhouse.llm.words import hash_spans, text_blocks
 from barrelhouse.session import shared_dir
 
@@ -137,7 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
                     "doc_id": batch["doc_id"].take(pa.array(doc, pa.int64())), "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(start, pa.int64()), "length": pa.array(size, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
                 })
-        pa.default_memory_pool().release_unused()  # the worker lives on beside those of other stages
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

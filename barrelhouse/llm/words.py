@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from barrelhouse.llm.batches import release_memory
+
 #: ASCII white space; words are what lies between.
 SPACES = b" \t\n\v\f\r"
 #: Every ASCII byte that is neither a letter nor a digit.
@@ -46,6 +48,7 @@ def text_blocks(texts: pa.Array, lower: bool = True, block_bytes: int = 1 << 18)
         own = offsets[row : end + 1]
         yield row, data[own[0] : own[-1]], own - own[0]
         row = end
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
