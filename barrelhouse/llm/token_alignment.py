@@ -165,7 +165,9 @@ class Aligner:
         if not units:
             return
         ids_a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        ids_b = self.b.encode([u[1:] for u in units], num_threads=1)  # it puts a space in front itself
+        ids_b = self.b.encode([u[1:] for u in units], num_threads=1)  # it puts a space in front itself, except to no text
+        if " " in units:  # the space that ends a text
+            ids_b[units.index(" ")] = self.b.encode("a ")[len(self.b.encode("a")) :]
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
         told = [u.encode() for u in units]
         same = np.ones(len(units), bool)

@@ -18,7 +18,8 @@ A, B = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.jso
 #: Made up for the test: nulls, control strings, rare characters, runs that the tokenizers cut differently, and repeats.
 CHANCE = random.Random(4)
 TEXTS = [None, "", " ", "x", "a</s><|endoftext|> <s>b", "中文é😀 the  end\n\n", "has ▁ inside", "-" * 901, " " + "=" * 5001 + "x", "\n" * 77,
-         *("".join(CHANCE.choice(["the ", "ing", "é", "中", "  ", "\n", "0", "x.", "😀"]) for _ in range(n)) for n in (5, 50, 50, 3000)), "same", "same"]
+         *("".join(CHANCE.choice(["the ", "ing", "é", "中", "  ", "\n", "0", "x.", "😀"]) for _ in range(n)) for n in (5, 50, 50, 3000)), "same", "same",
+         "ends in a space ", "中 "]
 
 
 def plain_groups(text, a, b, names):
