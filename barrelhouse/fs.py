@@ -58,12 +58,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def walk_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Full path and size of every file below a folder."""
+    """Full path and size of every file below a folder.
+
+    Folders are listed one by one: a recursive listing also asks for each file's owner and rights, which is slow.
+    """
     fs, jpath = _fs_and_path(spark, path)
-    found, rest = [], fs.listFiles(jpath, True)
-    while rest.hasNext():
-        status = rest.next()
-        found.append((status.getPath().toString(), status.getLen()))
+    found, folders = [], [jpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append((status.getPath().toString(), status.getLen()))
     return sorted(found)
 
 

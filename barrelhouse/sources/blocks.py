@@ -29,6 +29,12 @@ class DataFile(NamedTuple):
     merged: bool
 
 
+def _block_folder(path: str) -> str:
+    """The folder in which one write has put all rows of a block."""
+    before, after = path.split(f"/{BLOCK}=", 1)
+    return f"{before}/{BLOCK}={after.split('/', 1)[0]}"
+
+
 class BlockedTable:
     """Rows under one root folder; ``key`` is the SQL expression that gives a row's block as text."""
 
@@ -52,8 +58,10 @@ class BlockedTable:
             return None
         schema = T.StructType.fromJson(state["schema"])
         wanted = state["blocks"] if blocks is None else set(blocks) & set(state["blocks"])
-        paths = [file[0] for block in sorted(wanted) for file in state["blocks"][block]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        # A write's files of a block stay or go together, so whole folders are listed, not each of many small files.
+        paths = sorted({_block_folder(file[0]) for block in wanted for file in state["blocks"][block]})
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def touched(self, rows: DataFrame) -> list[str]:
         """The blocks that hold or would hold the rows."""

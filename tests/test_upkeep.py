@@ -69,3 +69,18 @@ def test_compacting_keeps_every_row_and_leaves_merged_months(spark, sf0001, tmp_
     table.write(invoices.where("date like '03/%'").limit(3))
     assert table.merge_files(100_000) == ["2016-03"]
     assert table.read().count() == invoices.count() + 3
+
+
+def test_reading_many_small_files_lists_their_folder_once(spark, sf0001, tmp_root):
+    invoices = read_raw(spark, sf0001, "liquor_invoices").limit(40).withColumns({"date": F.lit("03/01/2016"), "part": F.expr("uuid()")})
+    invoices = invoices.localCheckpoint()
+    table = upkeep.monthly_lines(spark, tmp_root)
+    table.write(invoices, file_per="part")
+    assert len(table.files()["2016-03"]) == invoices.count() == 40
+    spark.sparkContext.setJobGroup("reading", "")
+    try:
+        rows = table.read()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    assert same(rows, invoices)
