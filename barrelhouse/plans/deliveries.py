@@ -69,9 +69,14 @@ def invoice_totals(current_lines: DataFrame) -> DataFrame:
 
 
 def corrected_invoice_lines(invoices: DataFrame) -> DataFrame:
-    """Lines delivered in more than one differing version and how bottles changed."""
+    """Lines delivered in more than one differing version and how bottles changed.
+
+    Versions of a line are told apart by two hashes of all that they say, so no whole rows are shuffled.
+    """
     version_cols = [c for c in invoices.columns if c not in DELIVERY_COLUMNS]
-    versions = invoices.groupBy(*version_cols).agg(
+    # A hash passes over nulls, so it also gets the places where they are.
+    said = [*version_cols, F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in version_cols])]
+    versions = invoices.groupBy("invoice_num", "bottle_sold", F.xxhash64(*said).alias("_hash1"), F.xxhash64(F.lit(1), *said).alias("_hash2")).agg(
         F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
     per_line = versions.groupBy("invoice_num").agg(
         F.count(F.lit(1)).alias("versions"),

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from barrelhouse.plans import deliveries
+from barrelhouse.sources import read_raw
 from tests.oracle import assert_matches_sql
 
 RUNNERS = {
@@ -30,3 +32,13 @@ def test_matches_sql(spark, sf001, name):
                                   "item_price_history", "store_churn_by_year", "vendor_name_history"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(RUNNERS[name](spark, odd_dir), name, odd_dir)
+
+
+def test_versions_are_told_apart_without_shuffling_whole_rows(spark, sf0001):
+    one = read_raw(spark, sf0001, "liquor_invoices").limit(1)
+    left = one.withColumns({"address": F.lit("x"), "city": F.lit(None).cast("string")})
+    right = one.withColumns({"address": F.lit(None).cast("string"), "city": F.lit("x")})
+    found = deliveries.corrected_invoice_lines(left.unionByName(right).unionByName(right))
+    assert [r.versions for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "address" in line]
