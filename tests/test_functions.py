@@ -128,3 +128,12 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     write_csv(rows.coalesce(1), f"{tmp_path}/files")
     back = read_csv_by_position(spark, f"{tmp_path}/files", rows.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([("", 1), (None, 2), ("x", None)], key=repr)
+
+
+def test_csv_is_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    from barrelhouse.sources import csv
+    monkeypatch.setattr(csv, "FILE_ROWS", 2)
+    rows = spark.range(5).coalesce(1)
+    csv.write_csv(rows, f"{tmp_path}/files")
+    assert len(list(tmp_path.glob("files/*.csv"))) == 3
+    assert sorted(r[0] for r in csv.read_csv_by_position(spark, f"{tmp_path}/files", rows.schema).collect()) == [0, 1, 2, 3, 4]
