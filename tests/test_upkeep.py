@@ -71,16 +71,18 @@ def test_compacting_keeps_every_row_and_leaves_merged_months(spark, sf0001, tmp_
     assert table.read().count() == invoices.count() + 3
 
 
-def test_reading_many_small_files_lists_their_folder_once(spark, sf0001, tmp_root):
-    invoices = read_raw(spark, sf0001, "liquor_invoices").limit(40).withColumns({"date": F.lit("03/01/2016"), "part": F.expr("uuid()")})
-    invoices = invoices.localCheckpoint()
+def test_reading_many_small_files_lists_each_month_once(spark, tmp_root):
+    date = "format_string('%02d/01/%d', id % 40 % 12 + 1, 2010 + id % 40 div 12)"
+    rows = spark.range(80).selectExpr("id", f"{date} AS date", "id AS part")
     table = upkeep.monthly_lines(spark, tmp_root)
-    table.write(invoices, file_per="part")
-    assert len(table.files()["2016-03"]) == invoices.count() == 40
+    table.write(rows, file_per="part")
+    assert [len(files) for files in table.files().values()] == [2] * 40
     spark.sparkContext.setJobGroup("reading", "")
     try:
-        rows = table.read()
+        back = table.read()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
-    assert same(rows, invoices)
+    jobs = spark.sparkContext.statusTracker()
+    stages = [s for j in jobs.getJobIdsForGroup("reading") for s in jobs.getJobInfo(j).stageIds]
+    assert sum(jobs.getStageInfo(s).numTasks for s in stages) <= 40
+    assert same(back, rows)
