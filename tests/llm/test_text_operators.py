@@ -92,6 +92,16 @@ def test_an_inserted_character_in_text_without_spaces_is_still_a_repeat(spark):
     assert found == {k: text if k < 40 else "" for k, text in rows}
 
 
+def test_similar_lines_in_a_crowd_with_a_shared_passage_are_found(spark):
+    passage, lines = words(20, 50), []
+    for k in range(200):
+        own = words(2000 + k, 7)
+        lines += [f"{passage} {own} {words(3000 + k, 3)}", f"{passage} {own} {words(4000 + k, 3)}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {k: "" if k % 2 else line for k, line in enumerate(lines)}
+
+
 def test_packing_fills_sequences_with_the_right_ids(docs):
     tokenizer = packing.default_tokenizer()
     rows = packing.pack_documents(docs, tokenizer, length=512).toPandas()
