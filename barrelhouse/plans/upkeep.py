@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.operators.joins import join_small
+from barrelhouse.operators.joins import join_small, small_side
 from barrelhouse.plans.consumption import sale_date
 from barrelhouse.plans.deliveries import latest_per_invoice, merge_invoice_lines
-from barrelhouse.session import new_work_dir
+from barrelhouse.session import new_work_dir, shared_dir
 from barrelhouse.sources import BlockedTable, read_raw
 
 #: Last digits of ``invoice_num`` that a block of the merged table spans: six of the invoice, three of the line.
@@ -33,9 +33,23 @@ def monthly_lines(spark: SparkSession, root: str) -> BlockedTable:
 
 
 def upsert_invoice_lines(table: BlockedTable, incoming: DataFrame) -> None:
-    """Merge delivered lines into the table; of each ``invoice_num`` the latest delivery stays."""
+    """Merge delivered lines into the table; of each ``invoice_num`` the latest delivery stays.
+
+    Numbers and arrival times tell which numbers a delivery changes. Only their lines are merged; the other lines of the
+    touched blocks are copied as they are.
+    """
+    shared_dir(table.spark)
     blocks = table.touched(incoming)
-    table.write(merge_invoice_lines(table.read(blocks), incoming), replaced=blocks)
+    held = table.read(blocks)
+    if held is None:
+        table.write(merge_invoice_lines(None, incoming))
+        return
+    known = held.select(F.col("invoice_num").alias("held_num"), F.col("received_at").alias("held_at"))
+    settled = (F.col("invoice_num") == F.col("held_num")) & (F.col("held_at") >= F.col("received_at"))
+    changed = incoming.select("invoice_num", "received_at").join(known, settled, "left_anti").select(F.col("invoice_num").alias("changed")).distinct()
+    changed, own = small_side(changed.checkpoint()), F.col("invoice_num").eqNullSafe(F.col("changed"))
+    merged = merge_invoice_lines(held.join(changed, own, "left_semi"), incoming.join(changed, own, "left_semi"))
+    table.write(held.join(changed, own, "left_anti").unionByName(merged), replaced=blocks)
 
 
 def withdraw_deliveries(table: BlockedTable, delivered: DataFrame, file_names: DataFrame) -> DataFrame:

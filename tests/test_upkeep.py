@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,20 @@ def test_a_delivery_rewrites_only_the_blocks_it_touches(spark, sf0001, tmp_root)
     assert same(table.read(), latest_per_invoice(invoices))
 
 
+def test_only_lines_that_a_delivery_changes_are_merged(spark, tmp_root, monkeypatch):
+    # Made-up lines: number 13 comes again in a later version, number 14 is new.
+    schema = "invoice_num string, received_at timestamp_ntz, bottle_sold int"
+    at = [dt.datetime(2020, 1, d) for d in (1, 2, 3)]
+    first = [(f"1{k}", at[1], k) for k in range(4)]
+    table, merge, sizes = upkeep.merged_lines(spark, tmp_root, block_digits=1), upkeep.merge_invoice_lines, []
+    upkeep.upsert_invoice_lines(table, spark.createDataFrame(first, schema))
+    monkeypatch.setattr(upkeep, "merge_invoice_lines", lambda held, new: sizes.append((held.count(), new.count())) or merge(held, new))
+    more = [*first, ("12", at[0], 9), ("13", at[2], 8), ("14", at[0], 4)]
+    upkeep.upsert_invoice_lines(table, spark.createDataFrame(more, schema))
+    assert sizes == [(1, 3)]
+    assert sorted((r.invoice_num, r.bottle_sold) for r in table.read().collect()) == [("10", 0), ("11", 1), ("12", 2), ("13", 8), ("14", 4)]
+
+
 def test_withdrawn_files_can_come_again(spark, sf0001, tmp_root, monkeypatch):
     invoices = read_raw(spark, sf0001, "liquor_invoices")
     faulty = invoices.where(F.weekday("received_at") == 0).select("file_name").distinct()
