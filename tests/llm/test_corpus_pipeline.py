@@ -43,5 +43,15 @@ def test_each_stage_takes_effect(spark, folder):
     assert packed[packed.doc_id == 304].length.sum() > 30_000
 
 
+def test_similar_lines_of_one_template_all_fall_together(spark):
+    def line(*parts: tuple[int, int]) -> str:
+        return " ".join(prose(*part).replace("\n", " ") for part in parts)
+
+    texts = [line((20, 50), (2000 + k, 7), (1000 * version + k, 3)) for k in range(200) for version in (3, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.lines(spark, docs, "").collect()}
+    assert found == {k: "" if k % 2 else text for k, text in enumerate(texts)}
+
+
 def test_empty_tables(spark, folder):
     assert corpus_pipeline.run(spark, folder([], [])).count() == 0
