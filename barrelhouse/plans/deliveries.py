@@ -91,17 +91,18 @@ def daily_delivery_summary(invoices: DataFrame, lines_are_copies: bool = True) -
     """Per delivered file: rows, distinct lines, repeated rows, arrival and sale windows.
 
     With ``lines_are_copies`` (rows equal in file and invoice number are exact copies),
-    distinct rows of a file are its distinct lines, so no pass over whole rows is needed;
-    otherwise repeats are counted over all columns.
+    distinct rows of a file are its distinct lines, so no pass over whole rows is needed and
+    counting them tells the lines; otherwise repeats are counted over all columns.
     """
     d = sale_date()
     keys = ["file_name", "invoice_num"] if lines_are_copies else invoices.columns
+    distinct_lines = F.count("invoice_num") if lines_are_copies else F.count_distinct("invoice_num")
     distinct_rows = invoices.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"), F.min(d).alias("_min_d"), F.max(d).alias("_max_d"))
     return distinct_rows.groupBy("file_name").agg(
         F.sum("_n").alias("rows"),
-        F.count_distinct("invoice_num").alias("distinct_lines"),
+        distinct_lines.alias("distinct_lines"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
         F.min("_first").alias("first_received_at"),
         F.max("_last").alias("last_received_at"),

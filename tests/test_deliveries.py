@@ -42,3 +42,9 @@ def test_versions_are_told_apart_without_shuffling_whole_rows(spark, sf0001):
     assert [r.versions for r in found.collect()] == [2]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "address" in line]
+
+
+def test_delivered_lines_are_grouped_by_number_once(spark, sf0001):
+    found = deliveries.daily_delivery_summary(read_raw(spark, sf0001, "liquor_invoices"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "HashAggregate(keys=" in line and "invoice_num" in line.split("functions=")[0]]) == 2
