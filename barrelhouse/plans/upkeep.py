@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.operators.joins import join_small, small_side
+from barrelhouse.operators.joins import fits_broadcast, join_small, small_side
 from barrelhouse.plans.consumption import sale_date
 from barrelhouse.plans.deliveries import latest_per_invoice, merge_invoice_lines
 from barrelhouse.session import new_work_dir, shared_dir
@@ -21,6 +21,9 @@ from barrelhouse.sources import BlockedTable, read_raw
 #: Last digits of ``invoice_num`` that a block of the merged table spans: six of the invoice, three of the line.
 BLOCK_DIGITS = 9
 
+#: Up to so many repeated numbers, a hash of 8 bytes each, go to every executor; beyond that all lines are shuffled.
+BROADCAST_NUMBERS = 3_000_000
+
 
 def merged_lines(spark: SparkSession, root: str, block_digits: int = BLOCK_DIGITS) -> BlockedTable:
     """The table of merged invoice lines under ``root``."""
@@ -32,6 +35,17 @@ def monthly_lines(spark: SparkSession, root: str) -> BlockedTable:
     return BlockedTable(spark, root, "date_format(to_date(date, 'MM/dd/yyyy'), 'yyyy-MM')")
 
 
+def merge_first_lines(incoming: DataFrame) -> DataFrame:
+    """The latest delivery of each ``invoice_num``. Lines whose number comes once are passed on without a shuffle."""
+    number = F.xxhash64("invoice_num")
+    repeated = incoming.groupBy(number.alias("repeated")).agg(F.count("*").alias("n")).where("n > 1").select("repeated").checkpoint()
+    if not fits_broadcast(repeated, BROADCAST_NUMBERS):
+        return merge_invoice_lines(None, incoming)
+    repeated, own = F.broadcast(repeated), number == F.col("repeated")
+    merged = merge_invoice_lines(None, incoming.join(repeated, own, "left_semi"))
+    return incoming.join(repeated, own, "left_anti").unionByName(merged)
+
+
 def upsert_invoice_lines(table: BlockedTable, incoming: DataFrame) -> None:
     """Merge delivered lines into the table; of each ``invoice_num`` the latest delivery stays.
 
@@ -42,7 +56,7 @@ def upsert_invoice_lines(table: BlockedTable, incoming: DataFrame) -> None:
     blocks = table.touched(incoming)
     held = table.read(blocks)
     if held is None:
-        table.write(merge_invoice_lines(None, incoming))
+        table.write(merge_first_lines(incoming))
         return
     known = held.select(F.col("invoice_num").alias("held_num"), F.col("received_at").alias("held_at"))
     settled = (F.col("invoice_num") == F.col("held_num")) & (F.col("held_at") >= F.col("received_at"))
@@ -63,15 +77,18 @@ def withdraw_deliveries(table: BlockedTable, delivered: DataFrame, file_names: D
     names = file_names.distinct()
     faulty = join_small(delivered.select("invoice_num", "received_at", "file_name"), names, "file_name", "left_semi")
     faulty = faulty.groupBy("invoice_num").agg(F.max("received_at").alias("withdrawn_at"))
-    others = join_small(delivered, names, "file_name", "left_anti").join(faulty, "invoice_num", "left_semi")
-    versions = latest_per_invoice(others).checkpoint()
+    others = join_small(delivered, names, "file_name", "left_anti")
+    told = others.select("invoice_num", "received_at", "file_name", "bottle_sold")
+    versions = latest_per_invoice(told.join(faulty, "invoice_num", "left_semi")).checkpoint()
 
     current = table.read()
     stale = join_small(current.select("invoice_num", "file_name"), names, "file_name", "left_semi").select("invoice_num").checkpoint()
     blocks = table.touched(stale)
     if blocks:
         right = join_small(table.read(blocks), names, "file_name", "left_anti")
-        table.write(right.unionByName(versions.join(stale, "invoice_num", "left_semi")), replaced=blocks)
+        back = versions.join(stale, "invoice_num", "left_semi").select("invoice_num", "received_at").checkpoint()
+        restored = latest_per_invoice(join_small(others, back, ["invoice_num", "received_at"], "left_semi"))
+        table.write(right.unionByName(restored), replaced=blocks)
 
     now = versions.select("invoice_num", "received_at", F.col("file_name").alias("current_file"), F.col("bottle_sold").alias("current_bottle_sold"))
     outcome = (F.when(F.col("current_file").isNull(), "removed")

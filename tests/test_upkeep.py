@@ -48,6 +48,18 @@ def test_only_lines_that_a_delivery_changes_are_merged(spark, tmp_root, monkeypa
     assert sorted((r.invoice_num, r.bottle_sold) for r in table.read().collect()) == [("10", 0), ("11", 1), ("12", 2), ("13", 8), ("14", 4)]
 
 
+def test_first_lines_are_merged_without_shuffling_those_that_come_once(spark, monkeypatch):
+    # Made-up lines: number 1 comes twice, and so do lines without a number.
+    at = [dt.datetime(2020, 1, d) for d in (1, 2)]
+    rows = [("1", at[0], 1), ("1", at[1], 2), ("2", at[0], 3), ("3", at[0], 4), (None, at[0], 5), (None, at[1], 6)]
+    lines, merge, sizes = spark.createDataFrame(rows, "invoice_num string, received_at timestamp_ntz, bottle_sold int"), upkeep.merge_invoice_lines, []
+    monkeypatch.setattr(upkeep, "merge_invoice_lines", lambda held, new: sizes.append(new.count()) or merge(held, new))
+    assert same(upkeep.merge_first_lines(lines), latest_per_invoice(lines))
+    monkeypatch.setattr(upkeep, "BROADCAST_NUMBERS", 1)
+    assert same(upkeep.merge_first_lines(lines), latest_per_invoice(lines))
+    assert sizes == [4, 6]
+
+
 def test_withdrawn_files_can_come_again(spark, sf0001, tmp_root, monkeypatch):
     invoices = read_raw(spark, sf0001, "liquor_invoices")
     faulty = invoices.where(F.weekday("received_at") == 0).select("file_name").distinct()
