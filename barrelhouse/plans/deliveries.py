@@ -20,20 +20,33 @@ from barrelhouse.functions import (
     strip_suffix,
     to_int_strict,
 )
+from barrelhouse.operators.joins import fits_broadcast
 from barrelhouse.operators.keys import latest_version
 from barrelhouse.plans import staging
 from barrelhouse.plans.consumption import amount, lines, litres, sale_date
+from barrelhouse.session import shared_dir
 from barrelhouse.sources import Warehouse, read_raw
 
 DELIVERY_COLUMNS = ("file_name", "received_at")
 MONEY_COLUMNS = ("state_bottle_cost", "state_bottle_retail", "sale")
 STORE_ATTRIBUTES = ["store_name", "address", "city", "zip", "county_name"]
+#: Up to so many hashes of repeated rows, 8 bytes each, go to every executor; beyond that all rows are shuffled.
+BROADCAST_HASHES = 3_000_000
 COORDINATES = r"\((-?[0-9]+(?:\.[0-9]+)?), (-?[0-9]+(?:\.[0-9]+)?)\)\z"
 
 
 def dedupe_invoice_lines(invoices: DataFrame) -> DataFrame:
-    """One row per distinct line over all columns; corrected versions are all kept."""
-    return invoices.distinct()
+    """One row per distinct line over all columns; corrected versions are all kept.
+
+    Rows whose hash occurs once are passed on as they are; only the others are compared as a whole.
+    """
+    shared_dir(invoices.sparkSession)
+    row = F.xxhash64(*invoices.columns)
+    repeated = invoices.groupBy(row.alias("_repeated")).agg(F.count("*").alias("_n")).where("_n > 1").select("_repeated").checkpoint()
+    if not fits_broadcast(repeated, BROADCAST_HASHES):
+        return invoices.distinct()
+    repeated, own = F.broadcast(repeated), row == F.col("_repeated")
+    return invoices.join(repeated, own, "left_anti").unionByName(invoices.join(repeated, own, "left_semi").distinct())
 
 
 def latest_per_invoice(invoices: DataFrame) -> DataFrame:

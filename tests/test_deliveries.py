@@ -48,3 +48,13 @@ def test_delivered_lines_are_grouped_by_number_once(spark, sf0001):
     found = deliveries.daily_delivery_summary(read_raw(spark, sf0001, "liquor_invoices"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert len([line for line in plan.splitlines() if "HashAggregate(keys=" in line and "invoice_num" in line.split("functions=")[0]]) == 2
+
+
+def test_only_repeated_rows_are_compared_as_a_whole(spark, monkeypatch):
+    # Made-up rows; a hash that passes over nulls is the same for the last two.
+    rows = spark.createDataFrame([("1", "x"), ("1", "x"), ("1", "y"), ("z", None), (None, "z")], "a string, b string")
+    found = deliveries.dedupe_invoice_lines(rows)
+    assert "LeftAnti" in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(deliveries, "BROADCAST_HASHES", 0)
+    for own in (found, deliveries.dedupe_invoice_lines(rows)):
+        assert sorted(map(tuple, own.collect()), key=str) == [("1", "x"), ("1", "y"), ("z", None), (None, "z")]
