@@ -48,6 +48,22 @@ def _all(spark, *batches):
     return spark.createDataFrame([r for b in batches for r in b], schemas.RAW_INVOICES)
 
 
+@pytest.fixture()
+def heap_store(spark):
+    """A session that keeps stream state on the heap, as Spark does by default."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before, heap = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, heap)
+    yield
+    after = spark.conf.get(name)
+    spark.conf.set(name, before)
+    assert after == heap
+
+
+def _state_endings(checkpoint):
+    return {path.rsplit(".", 1)[1] for path in glob.glob(f"{checkpoint}/state/0/*/*.*")}
+
+
 def test_running_totals_resume_without_double_counting(spark, tmp_root):
     landing, out, ck = f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/ck"
     _deliver(spark, landing, "d1", BATCH1, 1_000)
@@ -74,6 +90,12 @@ def test_dedupe_emits_each_line_once_across_restarts(spark, tmp_root):
     assert by_num["INV-1001"].bottle_sold == 1 and by_num["INV-1003"].bottle_sold == 1
 
 
+def test_dedupe_keeps_its_state_off_the_heap(spark, tmp_root, heap_store):
+    _deliver(spark, f"{tmp_root}/in", "d1", BATCH1, 1_000)
+    assert jobs.stream_dedupe_invoice_lines(spark, f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/ck").count() == 2
+    assert "changelog" in _state_endings(f"{tmp_root}/ck") and "delta" not in _state_endings(f"{tmp_root}/ck")
+
+
 def test_late_lines_split_exactly_once(spark, tmp_root):
     landing = f"{tmp_root}/in"
     _deliver(spark, landing, "d1", BATCH1, 1_000)
