@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barrelhouse.functions import parse_money
 from barrelhouse.plans.consumption import sale_date
 from barrelhouse.sources import Warehouse
-from barrelhouse.streaming.jobs import finish, read_invoice_stream
+from barrelhouse.streaming.jobs import read_invoice_stream, run_with_state
 
 DIMENSIONS = ("county_name", "city", "category_name", "vendor_num")
 KEYS = ("dimension", "value", "year", "month")
@@ -86,8 +86,7 @@ def stream_dashboard_totals(spark: SparkSession, landing: str, output_root: str,
     """
     warehouse = Warehouse(spark, output_root)
     changes = line_changes(read_invoice_stream(spark, landing, "parquet", max_files_per_trigger))
-    query = (changes.writeStream.outputMode("update")
-             .foreachBatch(lambda batch, batch_id: add_to_totals(warehouse, batch, batch_id, table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_with_state(spark, changes.writeStream.outputMode("update")
+                   .foreachBatch(lambda batch, batch_id: add_to_totals(warehouse, batch, batch_id, table))
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     return read_totals(warehouse, table)

@@ -179,6 +179,13 @@ def test_dashboard_takes_back_what_was_corrected(spark, tmp_root):
         assert _totals(found) == _totals(final)
 
 
+def test_dashboard_keeps_its_state_off_the_heap(spark, tmp_root, heap_store):
+    _deliver(spark, f"{tmp_root}/in", "d1", BATCH1, 1_000)
+    found = dashboard.stream_dashboard_totals(spark, f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/ck")
+    assert found.where("dimension = 'all'").first().lines == 2
+    assert "changelog" in _state_endings(f"{tmp_root}/ck") and "delta" not in _state_endings(f"{tmp_root}/ck")
+
+
 def test_dashboard_adds_a_repeated_batch_once(spark, tmp_root):
     wh = Warehouse(spark, tmp_root)
     changes = dashboard.line_changes(_all(spark, BATCH1))
